@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +86,8 @@ def positive_class_weights(rows: DataFrame, positive_weight: float = 2.0) -> Dat
 # --- stored fold features --------------------------------------------------------
 
 def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
-                        groups: DataFrame, settings: dict | None = None) -> dict[tuple[int, str], str]:
+                        groups: DataFrame, settings: dict | None = None,
+                        parallelism: int = 4) -> dict[tuple[int, str], str]:
     """Compute (or reuse) one stored feature table per fold and split.
 
     Tables are keyed on the log and window file versions, the tag-group
@@ -98,21 +101,23 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
     version = store.digest(store.files_version(spark, log), store.files_version(spark, windows),
                            store.content_version(groups.select("content_id", "tag_group")), settings)
     base = f"{store.workspace(spark)}/fold_features/{version}"
-    out: dict[tuple[int, str], str] = {}
     groups = groups.select("content_id", "tag_group")
+    tasks = []
     for window in folds.read_windows(windows):
         train = question_events(log.where(window.train_filter()))
-        for split in (folds.TRAIN, folds.VALID):
-            apply_rows = train if split == folds.TRAIN else question_events(log.where(window.valid_filter()))
-
+        valid = question_events(log.where(window.valid_filter()))
+        for split, apply_rows in ((folds.TRAIN, train), (folds.VALID, valid)):
             def build(apply_rows=apply_rows, train=train, fold=window.fold, split=split):
                 feats = feature_union(apply_rows, train, groups)
                 return feats.select(F.lit(fold).alias("fold"), F.lit(split).alias("split"),
                                     "row_id", F.col(LABEL).alias("label"), *FEATURE_COLUMNS)
+            tasks.append(((window.fold, split), f"{base}/fold={window.fold}/split={split}", build))
 
-            out[(window.fold, split)] = store.build_once(
-                spark, f"{base}/fold={window.fold}/split={split}", build)
-    return out
+    # The tables are independent jobs; submitting them together keeps a large
+    # cluster busy instead of running ten small jobs one after another.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        paths = pool.map(lambda t: (t[0], store.build_once(spark, t[1], t[2])), tasks)
+        return dict(paths)
 
 
 def read_fold_features(spark: SparkSession, paths: dict[tuple[int, str], str],

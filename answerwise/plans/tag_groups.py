@@ -7,6 +7,7 @@ standardised vectors; silhouettes are judged on the unscaled TF-IDF vectors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -99,12 +100,19 @@ def best_k(silhouettes: DataFrame) -> DataFrame:
             .where(F.col("_r") == 1).drop("_r"))
 
 
-def sweep_labels(enc: TagEncoding, ks: tuple[int, ...] = K_OPTIONS, seed: int = SEED) -> DataFrame:
-    """(k, content_id, cluster) for every candidate k, each a seeded k-means fit."""
-    parts = []
-    for k in ks:
+def sweep_labels(enc: TagEncoding, ks: tuple[int, ...] = K_OPTIONS, seed: int = SEED,
+                 parallelism: int = 4) -> DataFrame:
+    """(k, content_id, cluster) for every candidate k, each a seeded k-means fit.
+
+    The fits are independent, so they are submitted concurrently; each one is
+    an ordinary distributed MLlib job over the shared, persisted vectors.
+    """
+    def one(k):
         assign = clustering.kmeans_assign(enc.vectors, k, seed=seed)
-        parts.append(assign.select(F.lit(k).alias("k"), "content_id", F.col("cluster").cast("int")))
+        return assign.select(F.lit(k).alias("k"), "content_id", F.col("cluster").cast("int"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, ks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
