@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -98,7 +103,13 @@ def build_once(spark: SparkSession, base: str, build: Callable[[], DataFrame],
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return target
+    return qualify(spark, target)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme included), as listings return it."""
+    fs, jpath = _fs(spark, path)
+    return str(fs.makeQualified(jpath))
 
 
 def read_once(spark: SparkSession, base: str, build: Callable[[], DataFrame],

@@ -29,12 +29,19 @@ DEDUP_DELAY = "1 hour"     # copies of an event arrive together; this bounds the
 
 def interaction_stream(spark: SparkSession, tables_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The folder's interaction files as a stream, with the declared schema."""
-    reader = (spark.readStream.schema(schemas.INTERACTIONS)
-              .option("pathGlobFilter", "interactions*.parquet"))
+    """The folder's interaction files as a stream, with the declared schema.
+
+    ``interactions.parquet`` may be a folder of part files (each new file is
+    a new arrival) or a single file; files named ``interactions*.parquet``
+    next to it are picked up as they arrive.
+    """
+    reader = spark.readStream.schema(schemas.INTERACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    table = tables.table_path(tables_dir, "interactions")
+    if store.is_dir(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", "interactions*.parquet").parquet(tables_dir)
 
 
 def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
