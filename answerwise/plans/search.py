@@ -66,7 +66,11 @@ def cross_validate(spark: SparkSession, feature_tables: dict, family: Family, pa
                    seed: int = SEED) -> DataFrame:
     """(fold, score) for every fold, each refitted on its own training split."""
     fold_ids = sorted({f for f, _ in feature_tables})
-    parts = [fold_predictions(spark, feature_tables, family, params, f, seed) for f in fold_ids]
+    # Folds are independent fits; submitting them together uses the cluster's
+    # idle cores while one fold's job waits on the scheduler.
+    with ThreadPoolExecutor(max_workers=len(fold_ids)) as pool:
+        parts = list(pool.map(lambda f: fold_predictions(spark, feature_tables, family, params, f, seed),
+                              fold_ids))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
@@ -88,17 +92,28 @@ TRIAL_SCHEMA = T.StructType([
 
 
 def run_trials(spark: SparkSession, feature_tables: dict, family: Family, trials: list[dict],
-               seed: int = SEED, parallelism: int = 4) -> list[tuple]:
+               seed: int = SEED, parallelism: int = 4, store_base: str | None = None) -> list[tuple]:
     """Score trials concurrently; each trial's Spark jobs run on the cluster.
 
-    Only the five fold scores of each trial come back to the driver.
+    Only the fold scores of each trial come back to the driver.  With
+    ``store_base`` every finished trial is stored on its own, so a search
+    that stops part-way resumes with the trials still missing.
     """
-    def one(i_params):
-        i, params = i_params
+    def score(params):
         rows = cross_validate(spark, feature_tables, family, params, seed).collect()
         scores = [r["score"] for r in rows]
-        mean = None if any(s is None for s in scores) or not scores else sum(scores) / len(scores)
-        return (family.name, i, models.describe(params), mean)
+        return None if not scores or any(s is None for s in scores) else sum(scores) / len(scores)
+
+    def one(i_params):
+        i, params = i_params
+        if store_base is None:
+            return (family.name, i, models.describe(params), score(params))
+        path = store.build_once(
+            spark, f"{store_base}/family={family.name}/trial={i}",
+            lambda: spark.createDataFrame([(family.name, i, models.describe(params), score(params))],
+                                          TRIAL_SCHEMA).coalesce(1))
+        r = spark.read.parquet(path).first()
+        return (r["family"], int(r["trial"]), dict(r["params"]), r["score"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, enumerate(trials, start=1)))
@@ -107,7 +122,11 @@ def run_trials(spark: SparkSession, feature_tables: dict, family: Family, trials
 def model_search(spark: SparkSession, log: DataFrame, windows: DataFrame, groups: DataFrame,
                  families: tuple[str, ...] = models.FAMILIES, n_trials: int = N_TRIALS,
                  seed: int = SEED, parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Trial table (family, trial, params, score) and the best trial per family, both stored."""
+    """Trial table (family, trial, params, score) and the best trial per family, both stored.
+
+    The tag groups are clustered once per catalogue version and the fold
+    features computed once per fold; every trial reads the same stored tables.
+    """
     feature_tables = fold_jobs.fold_feature_tables(spark, log, windows, groups)
     key = store.digest(sorted(feature_tables.values()), families, n_trials, seed)
     base = f"{store.workspace(spark)}/model_search/{key}"
@@ -116,7 +135,8 @@ def model_search(spark: SparkSession, log: DataFrame, windows: DataFrame, groups
         rows = []
         for fam in families:
             trials = models.draw_trials(fam, n_trials, seed)
-            rows += run_trials(spark, feature_tables, MLlibFamily(fam), trials, seed, parallelism)
+            rows += run_trials(spark, feature_tables, MLlibFamily(fam), trials, seed, parallelism,
+                               store_base=f"{base}/by_trial")
         return spark.createDataFrame(rows, TRIAL_SCHEMA)
 
     trials = store.read_once(spark, f"{base}/trials", build)
