@@ -37,8 +37,19 @@ def attach_tag_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def tag_group_stats(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Tag-group state, weighted by interaction: a question answered often weighs more."""
-    return encoders.fit_state(attach_tag_groups(rows, groups), TAG_GROUP)
+    """Tag-group state, weighted by interaction: a question answered often weighs more.
+
+    Computed as the roll-up of the question state through the catalogue.
+    """
+    return _as_state(tag_group_sums(question_sums(rows), groups), ["tag_group"], TAG_GROUP)
+
+
+def question_sums(rows: DataFrame) -> DataFrame:
+    """(content_id, n, s): labelled question rows and the sum of their labels per question."""
+    return (rows.where(is_question_row() & F.col("content_id").isNotNull())
+            .groupBy("content_id")
+            .agg(F.count(F.when(is_labelled(), F.lit(1))).alias("n"),
+                 F.sum(F.when(is_labelled(), F.col(LABEL))).cast("bigint").alias("s")))
 
 
 def content_tag_state(groups: DataFrame, tag_state: DataFrame) -> DataFrame:
@@ -69,19 +80,60 @@ def keyed_target_features(apply_rows: DataFrame, fit_rows: DataFrame, keys: list
     return encoders.apply_state(apply_rows, encoders.fit_state(fit_rows, spec), spec)
 
 
+def user_and_question_sums(fit_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(user_id, n, s) and (content_id, n, s) from ONE aggregation over the fit rows.
+
+    ``n`` counts labelled question rows and ``s`` sums their labels.  Both
+    keys are grouping sets of one aggregate, so the rows are read and
+    shuffled once for both encoders (the two results share that exchange).
+    """
+    q = fit_rows.where(is_question_row()).select("user_id", "content_id", LABEL)
+    agg = (q.groupingSets([["user_id"], ["content_id"]], "user_id", "content_id")
+           .agg(F.grouping_id().alias("_set"),
+                F.count(F.when(is_labelled(), F.lit(1))).alias("n"),
+                F.sum(F.when(is_labelled(), F.col(LABEL))).cast("bigint").alias("s")))
+    users = agg.where((F.col("_set") == 1) & F.col("user_id").isNotNull()).select("user_id", "n", "s")
+    questions = (agg.where((F.col("_set") == 2) & F.col("content_id").isNotNull())
+                 .select("content_id", "n", "s"))
+    return users, questions
+
+
+def _as_state(sums: DataFrame, keys: list[str], spec: EncoderSpec) -> DataFrame:
+    return sums.select(*keys, F.col("n").cast("bigint").alias(spec.count_col),
+                       F.try_divide(F.col("s").cast("double"), F.col("n")).alias(spec.mean_col))
+
+
+def tag_group_sums(question_sums: DataFrame, groups: DataFrame) -> DataFrame:
+    """(tag_group, n, s): question sums rolled up through the catalogue.
+
+    The tag-group state is weighted by interaction, so it is exactly the sum
+    of its questions' states; no second pass over the log is needed.
+    """
+    g = groups.select("content_id", "tag_group").where(F.col("tag_group").isNotNull())
+    return (question_sums.join(g, on="content_id")
+            .groupBy("tag_group").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
+
+
+def encoder_states(fit_rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The three fitted encoders as two lookup tables: by user_id, and by content_id
+    (question pair and the question's tag-group pair, joined up front)."""
+    users, questions = user_and_question_sums(fit_rows)
+    tags = _as_state(tag_group_sums(questions, groups), ["tag_group"], TAG_GROUP)
+    per_tag_content = (groups.select("content_id", "tag_group").join(tags, on="tag_group")
+                       .drop("tag_group"))
+    per_content = (_as_state(questions, ["content_id"], QUESTION)
+                   .join(per_tag_content, on="content_id", how="full"))
+    return _as_state(users, ["user_id"], USER), per_content
+
+
 def feature_union(apply_rows: DataFrame, fit_rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The six features for every apply row, all encoders fitted on ``fit_rows``.
 
-    Question and tag-group state are both keyed by content_id, so they are
-    combined first and the large table is joined twice in total (user_id,
-    content_id).
+    The large table is joined twice in total (user_id, content_id); null or
+    unseen keys get the cold-start pair.
     """
-    fit_rows = fit_rows.where(is_question_row())
-    u = user_stats(fit_rows)
-    q = question_stats(fit_rows)
-    t = content_tag_state(groups, tag_group_stats(fit_rows, groups)).drop("tag_group")
-    per_content = q.join(t, on="content_id", how="full")
-    out = (apply_rows.join(u, on="user_id", how="left")
+    users, per_content = encoder_states(fit_rows, groups)
+    out = (apply_rows.join(users, on="user_id", how="left")
            .join(per_content, on="content_id", how="left"))
     for c in FEATURE_COLUMNS:
         out = out.withColumn(c, count_or_default(c) if c.endswith("_count") else mean_or_default(c))

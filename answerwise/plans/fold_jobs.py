@@ -21,32 +21,43 @@ def _fold_rows(log: DataFrame, windows: DataFrame, cols: list[str]) -> DataFrame
 
 
 def fold_summary(log: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per fold and split: events, labelled, correct, users; cold-start users and questions."""
+    """Per fold and split: events, labelled, correct, users; cold-start users and questions.
+
+    One pass: the distinct events are assigned to folds, and a single
+    grouping-sets aggregate yields the (fold, split) sizes and per-(fold, user)
+    and per-(fold, question) flags "labelled in train" / "labelled in valid";
+    the flags are then counted per fold, a table no larger than the keys.
+    """
     rows = _fold_rows(log, windows, ["user_id", "content_id", LABEL])
     lab = is_labelled()
-    sizes = (rows.groupBy("fold", "split")
-             .agg(F.count(F.lit(1)).alias("events"),
-                  F.count(F.when(lab, F.lit(1))).alias("labelled"),
-                  F.count(F.when(F.col(LABEL) == 1, F.lit(1))).alias("correct"),
-                  F.count_distinct(F.when(lab, F.col("user_id"))).alias("users")))
-    labelled = rows.where(lab)
-
-    def new_keys(key: str, name: str) -> DataFrame:
-        seen = labelled.where(F.col("split") == folds.TRAIN).select("fold", key).distinct()
-        valid = (labelled.where((F.col("split") == folds.VALID) & F.col(key).isNotNull())
-                 .select("fold", key).distinct())
-        return (valid.join(seen, on=["fold", key], how="left_anti")
-                .groupBy("fold").agg(F.count(F.lit(1)).alias(name))
-                .withColumn("split", F.lit(folds.VALID)))
-
-    out = (sizes.join(new_keys("user_id", "new_users"), on=["fold", "split"], how="left")
-           .join(new_keys("content_id", "new_questions"), on=["fold", "split"], how="left"))
+    in_train = lab & (F.col("split") == folds.TRAIN)
+    in_valid = lab & (F.col("split") == folds.VALID)
+    agg = (rows.groupingSets([["fold", "split"], ["fold", "user_id"], ["fold", "content_id"]],
+                             "fold", "split", "user_id", "content_id")
+           .agg(F.grouping_id().alias("_set"),
+                F.count(F.lit(1)).alias("events"),
+                F.count(F.when(lab, F.lit(1))).alias("labelled"),
+                F.count(F.when(F.col(LABEL) == 1, F.lit(1))).alias("correct"),
+                F.max(in_train.cast("int")).alias("_tr"),
+                F.max(in_valid.cast("int")).alias("_va")))
+    sizes = agg.where(F.col("_set") == 3).select("fold", "split", "events", "labelled", "correct")
+
+    def per_fold(set_id: int, key: str, prefix: str) -> DataFrame:
+        flags = agg.where((F.col("_set") == set_id) & F.col(key).isNotNull())
+        return flags.groupBy("fold").agg(
+            F.sum("_tr").alias(f"{prefix}_train"), F.sum("_va").alias(f"{prefix}_valid"),
+            F.sum(((F.col("_va") == 1) & (F.col("_tr") == 0)).cast("int")).alias(f"{prefix}_new"))
+
+    users = per_fold(5, "user_id", "u")
+    questions = per_fold(6, "content_id", "q").select("fold", "q_new")
+    out = sizes.join(users, on="fold", how="left").join(questions, on="fold", how="left")
     is_valid = F.col("split") == folds.VALID
     return out.select(
-        F.col("fold").cast("int"), "split", "events", "labelled", "correct", "users",
-        F.when(is_valid, F.coalesce(F.col("new_users"), F.lit(0))).cast("bigint").alias("new_users"),
-        F.when(is_valid, F.coalesce(F.col("new_questions"), F.lit(0))).cast("bigint")
-        .alias("new_questions"))
+        F.col("fold").cast("int"), "split", "events", "labelled", "correct",
+        F.coalesce(F.when(is_valid, F.col("u_valid")).otherwise(F.col("u_train")), F.lit(0))
+        .cast("bigint").alias("users"),
+        F.when(is_valid, F.coalesce(F.col("u_new"), F.lit(0))).cast("bigint").alias("new_users"),
+        F.when(is_valid, F.coalesce(F.col("q_new"), F.lit(0))).cast("bigint").alias("new_questions"))
 
 
 def class_counts(log: DataFrame, windows: DataFrame) -> DataFrame:
@@ -98,14 +109,20 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
     train split itself); validation features use training labels only.
     """
     settings = settings or {"encoders": ["user_id", "content_id", "tag_group"], "defaults": [0, 0.5]}
-    version = store.digest(store.files_version(spark, log), store.files_version(spark, windows),
-                           store.content_version(groups.select("content_id", "tag_group")), settings)
+    dataset = folds.fold_dataset_path(spark, log, windows)
+    version = store.digest(dataset, store.content_version(groups.select("content_id", "tag_group")),
+                           settings)
     base = f"{store.workspace(spark)}/fold_features/{version}"
     groups = groups.select("content_id", "tag_group")
+    folded = spark.read.parquet(dataset)
     tasks = []
     for window in folds.read_windows(windows):
-        train = question_events(log.where(window.train_filter()))
-        valid = question_events(log.where(window.valid_filter()))
+        # The fold dataset already holds one row per event; reading a split
+        # touches only that partition.
+        def split_rows(split, fold=window.fold):
+            return (folded.where((F.col("fold") == F.lit(fold)) & (F.col("split") == F.lit(split)))
+                    .where(is_question_row()).select("row_id", "user_id", "content_id", LABEL))
+        train, valid = split_rows(folds.TRAIN), split_rows(folds.VALID)
         for split, apply_rows in ((folds.TRAIN, train), (folds.VALID, valid)):
             def build(apply_rows=apply_rows, train=train, fold=window.fold, split=split):
                 feats = feature_union(apply_rows, train, groups)
