@@ -60,22 +60,36 @@ class LoadedLog:
 def load_interactions(spark: SparkSession, source: DataFrame, out_base: str) -> LoadedLog:
     """Deduplicate by row_id, validate every event and write the clean log and the quarantine.
 
-    Both tables are written once per source version under ``out_base``; a rerun
-    on the same input reuses the committed tables and so writes the same rows.
-    The split is computed once and persisted so both writes read one pass.
+    One pass and one write: rows are tagged ``status=clean`` or
+    ``status=quarantine`` and written as a dataset partitioned by status, so
+    the clean log and the quarantine are two folders of one committed write.
+    The write happens once per source version under ``out_base``; a rerun on
+    the same input reuses it and so returns the same rows.
     """
-    events = distinct_events(source).withColumn("_reason", rejection_reason())
-    checked = events.persist()
-    try:
-        clean = store.build_once(spark, f"{out_base}/clean",
-                                 lambda: checked.where(F.col("_reason").isNull())
-                                 .select(*INTERACTION_COLUMNS))
-        quarantine = store.build_once(spark, f"{out_base}/quarantine",
-                                      lambda: checked.where(F.col("_reason").isNotNull())
-                                      .withColumnRenamed("_reason", "reason"))
-    finally:
-        checked.unpersist()
-    return LoadedLog(clean, quarantine)
+    reason = rejection_reason()
+    tagged = (distinct_events(source)
+              .withColumn("reason", reason)
+              .withColumn("status", F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))))
+    root = store.build_once(spark, f"{out_base}/checked", lambda: tagged, partition_by=["status"])
+    return LoadedLog(f"{root}/status=clean", f"{root}/status=quarantine")
+
+
+def read_clean(spark: SparkSession, loaded: LoadedLog) -> DataFrame:
+    return _read_part(spark, loaded.clean_path).select(*INTERACTION_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, loaded: LoadedLog) -> DataFrame:
+    return _read_part(spark, loaded.quarantine_path).select(*INTERACTION_COLUMNS, "reason")
+
+
+def _read_part(spark: SparkSession, path: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from answerwise.sources.schemas import INTERACTIONS
+    schema = T.StructType([*INTERACTIONS.fields, T.StructField("reason", T.StringType())])
+    if not store.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def interactions_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +97,7 @@ def interactions_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.interactions(spark, tables_dir)
     version = store.files_version(spark, raw)
     loaded = load_interactions(spark, raw, f"{store.workspace(spark)}/interactions/{version}")
-    return spark.read.parquet(loaded.clean_path).select(*INTERACTION_COLUMNS)
+    return read_clean(spark, loaded)
 
 
 def duplicate_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:

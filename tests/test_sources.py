@@ -33,8 +33,8 @@ def test_load_law_and_rerun(spark, fresh_workspace):
     version = store.files_version(spark, raw)
     base = f"{store.workspace(spark)}/interactions/{version}"
     loaded = interactions.load_interactions(spark, raw, base)
-    clean = spark.read.parquet(loaded.clean_path)
-    quarantine = spark.read.parquet(loaded.quarantine_path)
+    clean = interactions.read_clean(spark, loaded)
+    quarantine = interactions.read_quarantine(spark, loaded)
     assert clean.count() + quarantine.count() == distinct_ids
     again = interactions.load_interactions(spark, raw, base)
     assert again == loaded          # committed tables are reused, never rewritten
