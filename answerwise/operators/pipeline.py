@@ -1,0 +1,77 @@
+"""The whole predictor as one ``pyspark.ml`` Pipeline.
+
+``build_pipeline(family, params, groups)`` chains the user, question and
+tag-group encoders with a classifier of one family.  ``fit(train)`` fits the
+encoders on the training rows, encodes those same rows (so training
+features include each row's own label) and fits the classifier on them;
+``transform(rows)`` looks up train-fitted features for any rows, with
+cold-start defaults, and predicts.  Labels of the transformed rows are never
+read.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from answerwise.functions.columns import LABEL, count_or_default, mean_or_default
+from answerwise.operators import encoders, models
+from answerwise.operators.encoders import QUESTION, TAG_GROUP, KeyedTargetEncoder
+
+
+class TagGroupEncoder(Estimator):
+    """Fits the tag-group state through a catalogue of (content_id, tag_group)."""
+
+    def __init__(self, groups: DataFrame | None = None):
+        super().__init__()
+        self.groups = groups
+
+    def _fit(self, dataset: DataFrame) -> "TagGroupEncoderModel":
+        from answerwise.plans.features import content_tag_state, tag_group_stats
+        groups = self.groups.select("content_id", "tag_group")
+        return TagGroupEncoderModel(content_tag_state(groups, tag_group_stats(dataset, groups)))
+
+
+class TagGroupEncoderModel(Model):
+    def __init__(self, per_content: DataFrame | None = None):
+        super().__init__()
+        self.per_content = per_content
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        look = self.per_content.select("content_id", TAG_GROUP.count_col, TAG_GROUP.mean_col)
+        out = dataset.join(look, on="content_id", how="left")
+        return (out.withColumn(TAG_GROUP.count_col, count_or_default(TAG_GROUP.count_col))
+                .withColumn(TAG_GROUP.mean_col, mean_or_default(TAG_GROUP.mean_col)))
+
+
+class FamilyClassifier(Estimator):
+    """One classifier family with its parameters; weights and MLlib settings are
+    derived from the training rows at fit time."""
+
+    def __init__(self, family: str = "logistic_regression", params: dict | None = None,
+                 seed: int = 42, label: str = LABEL):
+        super().__init__()
+        self.family, self.family_params, self.seed, self.label = family, params or {}, seed, label
+
+    def _fit(self, dataset: DataFrame) -> "FamilyClassifierModel":
+        train = dataset.select("row_id", F.col(self.label).alias("label"), *models.FEATURES)
+        return FamilyClassifierModel(models.fit(train, self.family, self.family_params, self.seed))
+
+
+class FamilyClassifierModel(Model):
+    def __init__(self, fitted: models.FittedModel | None = None):
+        super().__init__()
+        self.fitted = fitted
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.fitted.predict(dataset)
+
+
+def build_pipeline(family: str, params: dict, groups: DataFrame, seed: int = 42) -> Pipeline:
+    return Pipeline(stages=[
+        KeyedTargetEncoder.of(encoders.USER),
+        KeyedTargetEncoder.of(QUESTION),
+        TagGroupEncoder(groups),
+        FamilyClassifier(family, params, seed),
+    ])

@@ -35,3 +35,13 @@ def cv_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lectures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lectures")
+
+
+def questions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a question catalogue exported as CSV with a header, using the declared schema.
+
+    The result has the same columns as the Parquet catalogue, so every
+    catalogue job accepts either source.
+    """
+    return (spark.read.schema(schemas.QUESTIONS).option("header", True).option("mode", "PERMISSIVE")
+            .csv(path))

@@ -1,0 +1,38 @@
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from answerwise.operators.pipeline import build_pipeline
+from answerwise.plans import fold_jobs, search
+from answerwise.sources import catalogue, folds, tables
+from answerwise.sources.interactions import question_events
+from conftest import data_dir
+
+
+def test_pipeline_matches_stored_feature_path(spark, fresh_workspace):
+    d = data_dir("sf0.001")
+    log, windows = tables.interactions(spark, d), tables.cv_windows(spark, d)
+    groups = catalogue.catalogue(spark, d).select("content_id", (F.col("content_id") % 3).cast("int").alias("tag_group"))
+    w = folds.fold_window(folds.read_windows(windows), 1)
+    train = question_events(log.where(w.train_filter())).where(F.col("answered_correctly").isin(0, 1))
+    valid = question_events(log.where(w.valid_filter())).where(F.col("answered_correctly").isin(0, 1))
+    model = build_pipeline("logistic_regression", {"c": 1.0}, groups).fit(train)
+    a = {r.row_id: r.prediction for r in model.transform(valid.drop("answered_correctly")).collect()}
+    tables_ = fold_jobs.fold_feature_tables(spark, log, windows, groups)
+    b = {r.row_id: r.prediction for r in
+         search.fold_fit_predict(spark, tables_, "logistic_regression", {"c": 1.0}).collect()}
+    assert a.keys() == b.keys()
+    agree = sum(a[k] == b[k] for k in a) / len(a)
+    assert agree > 0.99
+
+
+def test_catalogue_from_csv(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(d, "questions.csv")
+    with open(path, "w") as f:       # a made-up catalogue export
+        f.write("question_id,bundle_id,correct_answer,section,tags\n")
+        f.write("1,1,0,1,51 131 162\n2,2,3,5,\n2,2,3,5,\n3,3,1,2,10 94\n3,3,2,2,10 94\n")
+    q = tables.questions_csv(spark, path)
+    clean = {r.content_id: r.tags for r in catalogue.clean_catalogue(q).collect()}
+    assert clean == {1: "51 131 162", 2: None}
