@@ -119,10 +119,18 @@ def sweep_labels(enc: TagEncoding, ks: tuple[int, ...] = K_OPTIONS, seed: int =
     return out
 
 
-def k_sweep(enc: TagEncoding, labels: DataFrame) -> DataFrame:
-    """(k, clusters, inertia, silhouette) of the sweep's own labels."""
+def k_sweep(enc: TagEncoding, labels: DataFrame, anchors: int | None = None) -> DataFrame:
+    """(k, clusters, inertia, silhouette) of the sweep's own labels.
+
+    The silhouette is exact by default; with ``anchors`` it is estimated
+    from that many sampled anchor questions, for catalogues whose exact
+    (all-pairs) silhouette is too costly.
+    """
     clusters = labels.groupBy("k").agg(F.count_distinct("cluster").cast("int").alias("clusters"))
-    _, sil = silhouettes_for_labels(enc, labels)
+    if anchors is None:
+        _, sil = silhouettes_for_labels(enc, labels)
+    else:
+        sil = sampled_silhouettes_for_labels(enc, labels, anchors)
     return (clusters.join(inertia_for_labels(enc, labels), on="k")
             .join(sil, on="k").select(F.col("k").cast("int"), "clusters", "inertia", "silhouette"))
 
@@ -177,10 +185,13 @@ def k_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return k_sweep(enc, labels)
 
 
-def question_tag_groups(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+def question_tag_groups(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                        anchors: int | None = None) -> DataFrame:
     """Catalogue with ``tag_group`` from the best-silhouette k; sweep and groups are stored."""
     enc, labels, base = stored_sweep(spark, tables_dir, seed)
-    sweep = store.read_once(spark, f"{base}/sweep", lambda: k_sweep(enc, labels))
+    if anchors is not None:
+        base = f"{base}/anchors={anchors}"
+    sweep = store.read_once(spark, f"{base}/sweep", lambda: k_sweep(enc, labels, anchors))
     chosen = store.read_once(spark, f"{base}/chosen", lambda: best_k(sweep))
     groups_path = store.build_once(
         spark, f"{base}/groups",
