@@ -8,9 +8,9 @@ this one encoder with different keys.
 
 Scale notes: the fit is a hash aggregate that combines map-side, so a key
 holding a third of all rows costs one partial row per task, not a hot
-reducer.  The apply is a left join on the key; the state grows with the number
-of keys, so it is left to Spark's size-checked broadcast and adaptive skew-join
-splitting rather than forced into a broadcast.
+reducer.  The apply is a left join on the key in which keys the fit found hot
+are salted (see ``skew``), so their rows spread over many tasks; the state
+itself grows with the number of keys and is never forced into a broadcast.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerwise.operators.skew import salted_left_join
 from answerwise.functions.columns import (
     LABEL, all_not_null, count_or_default, is_labelled, is_question_row, labelled_value,
     mean_or_default)
@@ -63,7 +64,9 @@ def apply_state(rows: DataFrame, state: DataFrame, spec: EncoderSpec) -> DataFra
     """
     keys = list(spec.keys)
     slim = state.select(*keys, spec.count_col, spec.mean_col)
-    return (rows.join(slim, on=keys, how="left")
+    joined = (salted_left_join(rows, slim, keys, spec.count_col) if "row_id" in rows.columns
+              else rows.join(slim, on=keys, how="left"))
+    return (joined
             .withColumn(spec.count_col, count_or_default(spec.count_col))
             .withColumn(spec.mean_col, mean_or_default(spec.mean_col)))
 

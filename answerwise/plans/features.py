@@ -14,6 +14,7 @@ from answerwise.functions.columns import (
 from answerwise.operators import encoders
 from answerwise.operators.encoders import EncoderSpec, QUESTION, TAG_GROUP, USER
 from answerwise.operators.running import running_totals
+from answerwise.operators.skew import salted_left_join
 from answerwise.sources import catalogue, folds, tables
 from answerwise.sources.interactions import question_events
 
@@ -129,12 +130,15 @@ def encoder_states(fit_rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, D
 def feature_union(apply_rows: DataFrame, fit_rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The six features for every apply row, all encoders fitted on ``fit_rows``.
 
-    The large table is joined twice in total (user_id, content_id); null or
-    unseen keys get the cold-start pair.
+    The large table is joined twice in total (user_id, content_id), each join
+    salting the keys the fit found hot; null or unseen keys get the
+    cold-start pair.
     """
     users, per_content = encoder_states(fit_rows, groups)
-    out = (apply_rows.join(users, on="user_id", how="left")
-           .join(per_content, on="content_id", how="left"))
+    weight = F.coalesce(F.col(QUESTION.count_col), F.lit(0)) + F.coalesce(F.col(TAG_GROUP.count_col), F.lit(0))
+    per_content = per_content.withColumn("_w", weight)
+    out = salted_left_join(apply_rows, users, ["user_id"], USER.count_col)
+    out = salted_left_join(out, per_content, ["content_id"], "_w").drop("_w")
     for c in FEATURE_COLUMNS:
         out = out.withColumn(c, count_or_default(c) if c.endswith("_count") else mean_or_default(c))
     return out

@@ -138,3 +138,15 @@ def test_state_merge_equals_refit_and_is_idempotent(spark, fresh_workspace):
     assert [(r.user_id, r.user_count) for r in a] == [(r.user_id, r.user_count) for r in b]
     for x, y in zip(a, b):
         assert (x.user_mean is None and y.user_mean is None) or x.user_mean == pytest.approx(y.user_mean)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from answerwise.operators.skew import salted_left_join
+    # key 1 holds most rows; key None never matches; key 9 has no state
+    rows = spark.createDataFrame([(i, 1 if i % 4 else (None if i % 8 == 0 else 9 if i % 12 == 0 else 2))
+                                  for i in range(4000)], "row_id long, k long")
+    state = spark.createDataFrame([(1, 3000, 0.5), (2, 10, 0.1), (3, 5, 0.9)], "k long, n long, m double")
+    cols = ["row_id", "k", "n", "m"]
+    got = sorted(salted_left_join(rows, state, ["k"], "n", salts=8).select(*cols).collect(), key=lambda r: r[0])
+    want = sorted(rows.join(state, "k", "left").select(*cols).collect(), key=lambda r: r[0])
+    assert got == want
