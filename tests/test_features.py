@@ -26,7 +26,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql_on_odd_rows(spark, fresh_workspace, name):
+def test_matches_sql_statement_on_odd_rows(spark, fresh_workspace, name):
     d = data_dir("odd")
     assert_matches(JOBS[name](spark, d), d, sql_of(plans, name))
 

@@ -21,7 +21,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", SIMPLE)
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, fresh_workspace, name, folder):
+def test_matches_sql_statement(spark, fresh_workspace, name, folder):
     d = data_dir(folder)
     assert_matches(JOBS[name](spark, d), d, sql_of(sources, name))
 

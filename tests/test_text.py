@@ -15,7 +15,7 @@ JOBS = {"tag_tokens": tag_groups.tag_tokens_job, "tag_idf": tag_groups.tag_idf_j
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     d = data_dir(folder)
     assert_matches(JOBS[name](spark, d), d, sql_of(plans, name))
 
