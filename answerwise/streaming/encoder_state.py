@@ -45,6 +45,15 @@ def interaction_stream(spark: SparkSession, tables_dir: str,
 
 
 def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Drop redelivered copies, keeping row ids for ``delay`` of arrival time.
+
+    Copies of an event share its ``ingested_at``, so they fall inside the
+    delay whatever the batch boundaries.  The delay is also the disorder the
+    stream tolerates: a row that arrives more than ``delay`` behind the
+    newest arrival already seen is dropped as late, as for any watermarked
+    stateful stream.  Exact de-duplication over unbounded disorder would have
+    to keep every row id ever seen.
+    """
     return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["row_id"])
 
 
