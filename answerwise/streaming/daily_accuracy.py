@@ -24,15 +24,21 @@ from answerwise.streaming import encoder_state
 ALLOWANCE_DAYS = 3     # a row of day D counts when it arrives before D + 3 days
 
 
+def _utc_day_number(ts: str = "ts"):
+    """Days since 1970-01-01 of an instant, in UTC whatever the session time zone."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400))
+
+
 def _day_start(day_col: str = "day"):
-    return F.to_timestamp(F.col(day_col))
+    return F.timestamp_seconds(F.unix_date(F.col(day_col)).cast("bigint") * F.lit(86400))
 
 
 def classify(rows: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
     """(day, on_time, label, ingested_at) for labelled question rows."""
     lab = rows.where(is_question_row() & is_labelled())
-    day = F.to_date(F.col("ts"))
-    closes = F.to_timestamp(day) + F.make_interval(days=F.lit(allowance_days))
+    day_no = _utc_day_number("ts")
+    day = F.date_from_unix_date(day_no.cast("int"))
+    closes = F.timestamp_seconds((day_no + F.lit(allowance_days)) * F.lit(86400))
     return lab.select(day.alias("day"), (F.col("ingested_at") < closes).alias("on_time"),
                       F.col(LABEL).alias("label"), "ingested_at")
 

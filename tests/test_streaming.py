@@ -71,3 +71,23 @@ def test_tag_group_stream_joins_groups(spark, fresh_workspace):
     got = encoder_state.stream_tag_group_state(spark, src, groups)
     rows = features.tag_group_stats(features._question_rows(spark, src), groups)
     assert _sorted(got, 0) == _sorted(rows.select("tag_group", "question_tag_count", "question_tag_mean"), 0)
+
+
+def test_daily_accuracy_ignores_session_time_zone(spark, fresh_workspace):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {str(r.day): (r.attempts, r.late_dropped) for r in
+               daily_accuracy.streaming_daily_accuracy(spark, data_dir("sf0.001")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    rows = tables.interactions(spark, data_dir("sf0.001")).dropDuplicates(["row_id"]) \
+        .where(F.col("answered_correctly").isin(0, 1)).select("ts", "ingested_at").collect()
+    want = {}
+    for r in rows:
+        day = r.ts.astimezone(dt.timezone.utc).date()
+        close = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=3)
+        a, late = want.get(str(day), (0, 0))
+        on_time = r.ingested_at.astimezone(dt.timezone.utc) < close
+        want[str(day)] = (a + on_time, late + (not on_time))
+    assert got == want
