@@ -13,6 +13,8 @@ key's rows are spread over ``salts`` tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,32 +22,56 @@ HOT_SHARE = 0.001
 SALTS = 64
 
 
-def salted_left_join(rows: DataFrame, state: DataFrame, keys: list[str], weight: str,
-                     salt_from: str = "row_id", hot_share: float = HOT_SHARE,
-                     salts: int = SALTS) -> DataFrame:
-    """``rows`` left-joined to ``state`` on ``keys``, hot keys salted.
+@dataclass
+class KeyedLookup:
+    """A fitted state ready to be joined: committed rows plus its hot keys (if any)."""
+    state: DataFrame
+    keys: list[str]
+    hot_keys: DataFrame | None
+    salts: int = SALTS
+
+    def join(self, rows: DataFrame, salt_from: str = "row_id") -> DataFrame:
+        keys = self.keys
+        if self.hot_keys is None:
+            return rows.join(self.state, on=keys, how="left")
+        hot_b = F.broadcast(self.hot_keys)
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | F.col(k).isNull()
+        salted_rows = (rows.join(hot_b, on=keys, how="left")
+                       .withColumn("_salt", F.when(F.col("_hot") | null_key,
+                                                   F.pmod(F.xxhash64(salt_from), F.lit(self.salts)))
+                                   .otherwise(F.lit(0)).cast("int"))
+                       .drop("_hot"))
+        salted_state = (self.state.join(hot_b, on=keys, how="left")
+                        .withColumn("_salt", F.explode(
+                            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(self.salts - 1)))
+                            .otherwise(F.array(F.lit(0)))))
+                        .drop("_hot"))
+        return salted_rows.join(salted_state, on=[*keys, "_salt"], how="left").drop("_salt")
+
 
-    ``state`` has one row per key and a ``weight`` column (e.g. the fitted
-    count).  It is checkpointed once, so the hot-key scan and the join read
-    the same committed rows.
+def prepare_lookup(state: DataFrame, keys: list[str], weight: str, hot_share: float = HOT_SHARE,
+                   salts: int = SALTS) -> KeyedLookup:
+    """Checkpoint ``state`` (one row per key, with a ``weight`` column) and find its hot keys.
+
+    The checkpoint makes the hot-key scan and every later join read the same
+    committed rows, and means the state is computed once however many
+    tables are joined to it.
     """
     state = state.checkpoint(eager=True)
     total = state.agg(F.sum(weight)).first()[0] or 0
-    hot_keys = (state.where(F.col(weight) >= F.lit(hot_share * total)).select(*keys)
-                .withColumn("_hot", F.lit(True))) if total else None
-    if hot_keys is None or hot_keys.limit(1).count() == 0:
-        return rows.join(state, on=keys, how="left")
-    hot_b = F.broadcast(hot_keys)
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    salted_rows = (rows.join(hot_b, on=keys, how="left")
-                   .withColumn("_salt", F.when(F.col("_hot") | null_key,
-                                               F.pmod(F.xxhash64(salt_from), F.lit(salts)))
-                               .otherwise(F.lit(0)).cast("int"))
-                   .drop("_hot"))
-    salted_state = (state.join(hot_b, on=keys, how="left")
-                    .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                                   .otherwise(F.array(F.lit(0)))))
-                    .drop("_hot"))
-    return salted_rows.join(salted_state, on=[*keys, "_salt"], how="left").drop("_salt")
+    if not total:
+        return KeyedLookup(state, keys, None, salts)
+    hot = (state.where(F.col(weight) >= F.lit(hot_share * total)).select(*keys)
+           .withColumn("_hot", F.lit(True)))
+    if hot.limit(1).count() == 0:
+        return KeyedLookup(state, keys, None, salts)
+    return KeyedLookup(state, keys, hot, salts)
+
+
+def salted_left_join(rows: DataFrame, state: DataFrame, keys: list[str], weight: str,
+                     salt_from: str = "row_id", hot_share: float = HOT_SHARE,
+                     salts: int = SALTS) -> DataFrame:
+    """``rows`` left-joined to ``state`` on ``keys``, hot keys salted."""
+    return prepare_lookup(state, keys, weight, hot_share, salts).join(rows, salt_from)

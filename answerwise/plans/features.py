@@ -14,7 +14,7 @@ from answerwise.functions.columns import (
 from answerwise.operators import encoders
 from answerwise.operators.encoders import EncoderSpec, QUESTION, TAG_GROUP, USER
 from answerwise.operators.running import running_totals
-from answerwise.operators.skew import salted_left_join
+from answerwise.operators.skew import KeyedLookup, prepare_lookup
 from answerwise.sources import catalogue, folds, tables
 from answerwise.sources.interactions import question_events
 
@@ -127,6 +127,22 @@ def encoder_states(fit_rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, D
     return _as_state(users, ["user_id"], USER), per_content
 
 
+def feature_lookups(fit_rows: DataFrame, groups: DataFrame) -> tuple[KeyedLookup, KeyedLookup]:
+    """The fitted encoders, committed once and ready to join: by user_id, and by content_id."""
+    users, per_content = encoder_states(fit_rows, groups)
+    weight = F.coalesce(F.col(QUESTION.count_col), F.lit(0)) + F.coalesce(F.col(TAG_GROUP.count_col), F.lit(0))
+    return (prepare_lookup(users, ["user_id"], USER.count_col),
+            prepare_lookup(per_content.withColumn("_w", weight), ["content_id"], "_w"))
+
+
+def apply_features(apply_rows: DataFrame, lookups: tuple[KeyedLookup, KeyedLookup]) -> DataFrame:
+    by_user, by_content = lookups
+    out = by_content.join(by_user.join(apply_rows)).drop("_w")
+    for c in FEATURE_COLUMNS:
+        out = out.withColumn(c, count_or_default(c) if c.endswith("_count") else mean_or_default(c))
+    return out
+
+
 def feature_union(apply_rows: DataFrame, fit_rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The six features for every apply row, all encoders fitted on ``fit_rows``.
 
@@ -134,14 +150,7 @@ def feature_union(apply_rows: DataFrame, fit_rows: DataFrame, groups: DataFrame)
     salting the keys the fit found hot; null or unseen keys get the
     cold-start pair.
     """
-    users, per_content = encoder_states(fit_rows, groups)
-    weight = F.coalesce(F.col(QUESTION.count_col), F.lit(0)) + F.coalesce(F.col(TAG_GROUP.count_col), F.lit(0))
-    per_content = per_content.withColumn("_w", weight)
-    out = salted_left_join(apply_rows, users, ["user_id"], USER.count_col)
-    out = salted_left_join(out, per_content, ["content_id"], "_w").drop("_w")
-    for c in FEATURE_COLUMNS:
-        out = out.withColumn(c, count_or_default(c) if c.endswith("_count") else mean_or_default(c))
-    return out
+    return apply_features(apply_rows, feature_lookups(fit_rows, groups))
 
 
 def attach_questions(rows: DataFrame, clean_catalogue: DataFrame) -> DataFrame:

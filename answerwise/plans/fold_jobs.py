@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerwise.functions.columns import LABEL, is_labelled, is_question_row
-from answerwise.plans.features import FEATURE_COLUMNS, feature_union
+from answerwise.plans.features import FEATURE_COLUMNS, apply_features, feature_lookups
 from answerwise.sources import folds, store, tables
 from answerwise.sources.interactions import distinct_events, question_events
 
@@ -123,18 +123,33 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
             return (folded.where((F.col("fold") == F.lit(fold)) & (F.col("split") == F.lit(split)))
                     .where(is_question_row()).select("row_id", "user_id", "content_id", LABEL))
         train, valid = split_rows(folds.TRAIN), split_rows(folds.VALID)
-        for split, apply_rows in ((folds.TRAIN, train), (folds.VALID, valid)):
-            def build(apply_rows=apply_rows, train=train, fold=window.fold, split=split):
-                feats = feature_union(apply_rows, train, groups)
-                return feats.select(F.lit(fold).alias("fold"), F.lit(split).alias("split"),
-                                    "row_id", F.col(LABEL).alias("label"), *FEATURE_COLUMNS)
-            tasks.append(((window.fold, split), f"{base}/fold={window.fold}/split={split}", build))
-
-    # The tables are independent jobs; submitting them together keeps a large
-    # cluster busy instead of running ten small jobs one after another.
+        targets = {split: f"{base}/fold={window.fold}/split={split}" for split in (folds.TRAIN, folds.VALID)}
+        tasks.append((window.fold, train, valid, targets))
+
+    def build_fold(task):
+        fold, train, valid, targets = task
+        done = {s: store.completed_attempt(spark, t) for s, t in targets.items()}
+        if all(done.values()):
+            return {(fold, s): p for s, p in done.items()}
+        # The encoders of a fold are fitted and committed once, then applied
+        # to both of its splits.
+        lookups = feature_lookups(train, groups)
+        out = {}
+        for split, rows in ((folds.TRAIN, train), (folds.VALID, valid)):
+            def build(rows=rows, split=split):
+                return apply_features(rows, lookups).select(
+                    F.lit(fold).alias("fold"), F.lit(split).alias("split"), "row_id",
+                    F.col(LABEL).alias("label"), *FEATURE_COLUMNS)
+            out[(fold, split)] = store.build_once(spark, targets[split], build)
+        return out
+
+    # Folds are independent jobs; submitting them together keeps a large
+    # cluster busy instead of running them one after another.
+    paths: dict[tuple[int, str], str] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        paths = pool.map(lambda t: (t[0], store.build_once(spark, t[1], t[2])), tasks)
-        return dict(paths)
+        for part in pool.map(build_fold, tasks):
+            paths.update(part)
+    return paths
 
 
 def read_fold_features(spark: SparkSession, paths: dict[tuple[int, str], str],
