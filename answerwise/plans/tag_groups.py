@@ -101,7 +101,7 @@ def best_k(silhouettes: DataFrame) -> DataFrame:
 
 
 def sweep_labels(enc: TagEncoding, ks: tuple[int, ...] = K_OPTIONS, seed: int = SEED,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int | None = None) -> DataFrame:
     """(k, content_id, cluster) for every candidate k, each a seeded k-means fit.
 
     The fits are independent, so they are submitted concurrently; each one is
@@ -111,6 +111,8 @@ def sweep_labels(enc: TagEncoding, ks: tuple[int, ...] = K_OPTIONS, seed: int =
         assign = clustering.kmeans_assign(enc.vectors, k, seed=seed)
         return assign.select(F.lit(k).alias("k"), "content_id", F.col("cluster").cast("int"))
 
+    if parallelism is None:
+        parallelism = min(len(ks), max(4, enc.vectors.sparkSession.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(one, ks))
     out = parts[0]
