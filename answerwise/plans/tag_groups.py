@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerwise.operators import clustering, silhouette, tfidf
@@ -94,10 +94,9 @@ def sampled_silhouettes_for_labels(enc: TagEncoding, labels: DataFrame, n_anchor
 
 def best_k(silhouettes: DataFrame) -> DataFrame:
     """The k with the highest non-null silhouette, ties to the smallest k; empty if all null."""
-    w = Window.orderBy(F.desc("silhouette"), F.asc("k"))
     return (silhouettes.where(F.col("silhouette").isNotNull())
-            .select(F.col("k").alias("best_k"), "silhouette", F.row_number().over(w).alias("_r"))
-            .where(F.col("_r") == 1).drop("_r"))
+            .orderBy(F.desc("silhouette"), F.asc("k")).limit(1)
+            .select(F.col("k").alias("best_k"), "silhouette"))
 
 
 def sweep_labels(enc: TagEncoding, ks: tuple[int, ...] = K_OPTIONS, seed: int = SEED,
