@@ -91,3 +91,24 @@ def test_daily_accuracy_ignores_session_time_zone(spark, fresh_workspace):
         on_time = r.ingested_at.astimezone(dt.timezone.utc) < close
         want[str(day)] = (a + on_time, late + (not on_time))
     assert got == want
+
+
+def test_restart_picks_up_new_files_without_double_counting(spark, fresh_workspace):
+    src = data_dir("sf0.001")
+    full = _split_log(spark, src, parts=4)
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = sorted(os.listdir(full))
+    base = f"{fresh_workspace}/restart"
+
+    def run():
+        stream = encoder_state.interaction_stream(spark, d, max_files_per_trigger=1)
+        path = encoder_state.stream_encoder_state(spark, stream, encoder_state.USER, base)
+        return encoder_state._state_view(spark, path, encoder_state.USER, "user_id bigint")
+
+    for name in names[:2]:
+        pq.write_table(pq.read_table(os.path.join(full, name)), os.path.join(d, name))
+    run()
+    for name in names[2:]:          # the rest arrives after a stop
+        pq.write_table(pq.read_table(os.path.join(full, name)), os.path.join(d, name))
+    got = run()
+    assert _sorted(got, 0) == _sorted(features.user_stats_job(spark, src), 0)
