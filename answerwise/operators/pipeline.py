@@ -15,9 +15,9 @@ from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerwise.functions.columns import LABEL, count_or_default, mean_or_default
+from answerwise.functions.columns import LABEL
 from answerwise.operators import encoders, models
-from answerwise.operators.encoders import QUESTION, TAG_GROUP, KeyedTargetEncoder
+from answerwise.operators.encoders import QUESTION, KeyedTargetEncoder
 
 
 class TagGroupEncoder(Estimator):
@@ -28,21 +28,20 @@ class TagGroupEncoder(Estimator):
         self.groups = groups
 
     def _fit(self, dataset: DataFrame) -> "TagGroupEncoderModel":
-        from answerwise.plans.features import content_tag_state, tag_group_stats
-        groups = self.groups.select("content_id", "tag_group")
-        return TagGroupEncoderModel(content_tag_state(groups, tag_group_stats(dataset, groups)))
+        from answerwise.plans.features import tag_group_lookup
+        return TagGroupEncoderModel(tag_group_lookup(dataset, self.groups.select("content_id", "tag_group")))
 
 
 class TagGroupEncoderModel(Model):
-    def __init__(self, per_content: DataFrame | None = None):
+    """Appends the tag-group pair by content_id (hot questions salted), with cold-start defaults."""
+
+    def __init__(self, lookup=None):
         super().__init__()
-        self.per_content = per_content
+        self.lookup = lookup
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        look = self.per_content.select("content_id", TAG_GROUP.count_col, TAG_GROUP.mean_col)
-        out = dataset.join(look, on="content_id", how="left")
-        return (out.withColumn(TAG_GROUP.count_col, count_or_default(TAG_GROUP.count_col))
-                .withColumn(TAG_GROUP.mean_col, mean_or_default(TAG_GROUP.mean_col)))
+        from answerwise.plans.features import with_tag_group_features
+        return with_tag_group_features(dataset, self.lookup).drop("tag_group")
 
 
 class FamilyClassifier(Estimator):

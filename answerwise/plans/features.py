@@ -69,9 +69,29 @@ def question_features(apply_rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
     return encoders.apply_state(apply_rows, question_stats(fit_rows), QUESTION)
 
 
+def tag_group_lookup(fit_rows: DataFrame, groups: DataFrame) -> KeyedLookup:
+    """content_id -> (tag_group, tag count, tag rate), committed and ready to join.
+
+    Weighted by each question's own fitted attempts, so the questions the fit
+    found hot are salted in the join.
+    """
+    sums = question_sums(fit_rows)
+    weights = sums.select("content_id", F.col("n").alias("_w"))
+    state = (content_tag_state(groups, _as_state(tag_group_sums(sums, groups), ["tag_group"], TAG_GROUP))
+             .join(weights, on="content_id", how="left")
+             .withColumn("_w", F.coalesce(F.col("_w"), F.lit(0))))
+    return prepare_lookup(state, ["content_id"], "_w")
+
+
+def with_tag_group_features(apply_rows: DataFrame, lookup: KeyedLookup) -> DataFrame:
+    joined = lookup.join(apply_rows).drop("_w")
+    return (joined.withColumn(TAG_GROUP.count_col, count_or_default(TAG_GROUP.count_col))
+            .withColumn(TAG_GROUP.mean_col, mean_or_default(TAG_GROUP.mean_col)))
+
+
 def tag_group_features(apply_rows: DataFrame, fit_rows: DataFrame, groups: DataFrame) -> DataFrame:
-    state = content_tag_state(groups, tag_group_stats(fit_rows, groups))
-    joined = apply_rows.join(state, on="content_id", how="left")
+    """Tag-group count and rate for every apply row, looked up through its content_id."""
+    joined = tag_group_lookup(fit_rows, groups).join(apply_rows).drop("_w")
     return (joined.withColumn(TAG_GROUP.count_col, count_or_default(TAG_GROUP.count_col))
             .withColumn(TAG_GROUP.mean_col, mean_or_default(TAG_GROUP.mean_col)))
 
