@@ -126,14 +126,24 @@ def digest(*parts: object) -> str:
 def files_version(spark: SparkSession, df: DataFrame) -> str:
     """Version of the files behind a scan: their paths, sizes and change times.
 
-    Metadata only, so it costs no pass over the data.
+    Metadata only, so it costs no pass over the data: one listing per folder
+    of input files rather than one request per file.
     """
+    by_dir: dict[str, set[str]] = {}
+    for name in df.inputFiles():
+        name = qualify(spark, name)          # one spelling for listing and input names
+        parent, _, _ = name.rpartition("/")
+        by_dir.setdefault(parent, set()).add(name)
     entries = []
-    for name in sorted(df.inputFiles()):
-        fs, jpath = _fs(spark, name)
-        status = fs.getFileStatus(jpath)
-        entries.append((name, status.getLen(), status.getModificationTime()))
-    return digest(entries)
+    for parent, names in sorted(by_dir.items()):
+        fs, jpath = _fs(spark, parent)
+        for status in fs.listStatus(jpath):
+            path = str(status.getPath())
+            if path in names:
+                entries.append((path, status.getLen(), status.getModificationTime()))
+    if len(entries) != sum(len(v) for v in by_dir.values()):
+        raise RuntimeError("input files changed while their version was being read")
+    return digest(sorted(entries))
 
 
 def content_version(df: DataFrame) -> str:
