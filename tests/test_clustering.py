@@ -122,3 +122,10 @@ def test_tag_grouping_job(spark, fresh_workspace):
     assert groups.select(F.max("tag_group")).first()[0] < 14
     again = tag_groups.question_tag_groups(spark, d)
     assert sorted(groups.collect()) == sorted(again.collect())
+
+
+def test_tag_grouping_with_all_questions_as_anchors_matches_exact(spark, fresh_workspace):
+    d = data_dir("sf0.001")
+    exact = sorted(tag_groups.question_tag_groups(spark, d).collect())
+    sampled = sorted(tag_groups.question_tag_groups(spark, d, anchors=10_000).collect())
+    assert exact == sampled
