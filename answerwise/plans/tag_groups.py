@@ -38,6 +38,11 @@ class TagEncoding:
     def unscaled_points(self) -> DataFrame:
         return self.vectors.select("content_id", vector_to_array("tfidf").alias("x"))
 
+    def release(self) -> None:
+        """Drop the cached tables once every result derived from them is stored."""
+        for df in (self.vectors, self.moments, self.weights, self.idf, self.tokens, self.catalogue):
+            df.unpersist()
+
 
 def encode_tags(clean_catalogue: DataFrame) -> TagEncoding:
     cat = clean_catalogue.persist()
@@ -199,4 +204,5 @@ def question_tag_groups(spark: SparkSession, tables_dir: str, seed: int = SEED,
         lambda: (labels.join(chosen.select(F.col("best_k").alias("k")), on="k")
                  .join(enc.catalogue.select("content_id", "tags"), on="content_id")
                  .select("content_id", "tags", F.col("cluster").cast("int").alias("tag_group"))))
+    enc.release()
     return spark.read.parquet(groups_path)
