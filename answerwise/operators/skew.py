@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerwise.session import ensure_checkpoint_dir
+
 HOT_SHARE = 0.001
 SALTS = 64
 
@@ -59,6 +61,7 @@ def prepare_lookup(state: DataFrame, keys: list[str], weight: str, hot_share: fl
     committed rows, and means the state is computed once however many
     tables are joined to it.
     """
+    ensure_checkpoint_dir(state.sparkSession)
     state = state.checkpoint(eager=True)
     total = state.agg(F.sum(weight)).first()[0] or 0
     if not total:
