@@ -3,14 +3,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from answerwise.operators.pipeline import build_pipeline
+from answerwise.operators.predictor import build_pipeline
 from answerwise.plans import fold_jobs, search
 from answerwise.sources import catalogue, folds, tables
 from answerwise.sources.interactions import question_events
 from conftest import data_dir
 
 
-def test_pipeline_matches_stored_feature_path(spark, fresh_workspace):
+def test_predictor_matches_stored_feature_path(spark, fresh_workspace):
     d = data_dir("sf0.001")
     log, windows = tables.interactions(spark, d), tables.cv_windows(spark, d)
     groups = catalogue.catalogue(spark, d).select("content_id", (F.col("content_id") % 3).cast("int").alias("tag_group"))
