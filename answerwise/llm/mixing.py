@@ -123,6 +123,22 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     return sized, stored(draw_plan(sized, source_targets(sizes, weights, share, most)))
 
 
+def draw_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
+                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents that the mix takes, with ``repeats``, how often it takes each.
+
+    All columns are kept; a column already named ``repeats`` is replaced.  Blank texts cost no words and
+    are drawn like others.
+    """
+    _, plan = plan_mix(docs, weights, share, most, id_col, text_col, source_col)
+    keep = [c for c in docs.columns if c != "repeats"]
+    rows = docs.select(F.struct(*keep).alias("row"), F.col(source_col).alias("of"),
+                       draw_hash(F.col(id_col), F.col(text_col)).alias("place"))
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .select("row.*", copies(F.col("whole"), F.col("below"), F.col("place")).alias("repeats"))
+            .where("repeats > 0"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 

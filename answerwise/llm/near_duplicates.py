@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from answerwise.llm.storage import stored, table
@@ -230,6 +231,25 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    All columns are kept.  Documents without words are groups of their own, and rows with a null id
+    always stay.  Of several rows with the id that names a group, the one with the first text stays.
+    """
+    ids = stored(duplicate_groups(docs, n, percent, id_col, text_col).where("doc_id IS NOT NULL")
+                 .groupBy(F.col("doc_id").alias("kept id"))
+                 .agg(F.count("*").alias("n"), F.max(F.col("doc_id") == F.col("component_id")).alias("first")))
+    same = F.col(id_col) == F.col("kept id")
+    repeated = ids.where("first AND n > 1")
+    kept = docs.join(ids.where("NOT first OR n > 1"), same, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    rows = docs.join(repeated, same, "left_semi").select(F.struct(*docs.columns).alias("row"))
+    order = W.partitionBy(F.col("row")[id_col]).orderBy(F.col("row")[text_col].asc_nulls_last(), F.xxhash64("row"))
+    return kept.union(rows.withColumn("n", F.row_number().over(order)).where("n = 1").select("row.*"))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word sequences."""
     return duplicate_groups(table(spark, tables_dir, "documents"), n=4, percent=85)
