@@ -49,6 +49,7 @@ def _in_ranges(cuts: list[str]):
             low = np.searchsorted(edges, rows["key"].to_numpy(object), side="right")
             top = (rows["key"] + "\U0010ffff").to_numpy(object)
             high = np.where(rows["rules"].notna(), np.searchsorted(edges, top, side="right"), low)
+            rows["rules"] = [None if r is None else list(r) for r in rows["rules"]]
             rows["part"] = [list(range(a, b + 1)) for a, b in zip(low, high)]
             yield rows
 
