@@ -129,8 +129,10 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
                            nothing.alias("text_language"))
     names = list(model)
     languages = F.array(*map(F.lit, names))
-    seen = stored(_with_likelihoods(rows, model)
-                  .withColumn("first", F.when(F.exists("logs", lambda x: x != 0), _argmax(F.col("logs"), languages))))
+    judged = _with_likelihoods(rows, model).withColumn(
+        "first", F.when(F.exists("logs", lambda x: x != 0), _argmax(F.col("logs"), languages)))
+    # the evidence is stored without the rows, which are read again for the verdict
+    seen = stored(judged.select("first", "declared", "suffix", "host", "domain"))
     every = seen.agg(*[F.count_if(F.col("first") == n) for n in names]).first()
     corpus = np.array(every, float) + 1
     corpus_share = F.array(*[F.lit(float(x)) for x in corpus / corpus.sum()])
@@ -140,8 +142,8 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     hosts = stored(hosts.join(domains.select("domain", "domain_p"), "domain", "left")
                    .select("host", F.col("domain").alias("of"), _smoothed(
                        F.col("host_n"), F.coalesce("domain_p", corpus_share)).alias("prior")))
-    fused = seen.join(hosts.where("host IS NOT NULL"), (seen["host"] == hosts["host"]) & seen["domain"].eqNullSafe(hosts["of"]),
-                      "left").select(seen["*"], "prior")
+    hosts = hosts.where("host IS NOT NULL").withColumnRenamed("host", "name")
+    fused = judged.join(hosts, (F.col("host") == F.col("name")) & F.col("domain").eqNullSafe(F.col("of")), "left")
     logs = F.zip_with("logs", F.coalesce("prior", corpus_share), lambda a, p: a + F.log(p))
     for key in ("declared", "suffix"):
         given = stored(_shares(seen.where(F.col(key).isNotNull()), key, names).withColumnRenamed(key, "value"))
