@@ -71,7 +71,7 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             elif stack:
                 keys.append(key)
                 active.append([rule for _, nested in stack for rule in nested])
-        yield pd.DataFrame({"key": keys, "active": active})
+        yield pd.DataFrame({"key": keys, "active": active}, dtype=object)
 
 
 def active_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
