@@ -30,6 +30,8 @@ from answerwise.llm.words import hash_words, ngram_hashes, text_chunks
 #: the same result, a rare-first one fewer candidates.
 COUNTER_BITS = 22
 SLICE = 1024
+#: Size of the tables that sort out rows before a join, as a power of two: 16 MB.
+FILTER_BITS = 27
 #: Ranges of n-gram hashes whose sizes bound an intersection from above (suffix filter).
 RANGES = 64
 
@@ -46,37 +48,38 @@ def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield ngram_hashes(words[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up slices of counters as they stream in."""
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up slices of counters as they stream in, and report the sums on a log scale."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, counts in zip(batch[0].to_pylist(), batch[1]):
-            counts = np.frombuffer(counts.as_buffer(), np.uint32)
-            total[k] = total[k] + counts if k in total else counts.copy()
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
-                                      pa.array([c.tobytes() for c in total.values()], pa.binary())], ["slice", "counts"])
+            counts = np.frombuffer(counts.as_buffer(), np.uint16)
+            total[k] = total[k] + counts if k in total else counts.astype(np.int64)
+    levels = [(6 * np.log2(n + 1.0)).astype(np.uint8).tobytes() for n in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels, pa.binary())], ["slice", "counts"])
 
 
-def gram_counts(texts: DataFrame, n: int, bits: int = COUNTER_BITS) -> np.ndarray:
-    """How many texts hold the n-grams of each hash bucket, over all texts (2^bits counters)."""
+def gram_levels(texts: DataFrame, n: int, bits: int = COUNTER_BITS) -> np.ndarray:
+    """How frequent the n-grams of each hash bucket are over all texts, as 2^bits levels of one byte."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.uint32)
+        counts = np.zeros(1 << bits, np.uint16)
         for batch in batches:
             for grams in _sets(batch[0], n):
-                np.add.at(counts, grams & np.uint64(len(counts) - 1), 1)
+                at = grams & np.uint64(len(counts) - 1)
+                counts[at] += counts[at] < 65535      # a bucket counts once for each text
         parts = counts.reshape(-1, SLICE)
         used = np.flatnonzero(parts.any(axis=1))
-        for k in range(0, len(used), 4096):
-            some = used[k:k + 4096]
+        for k in range(0, len(used), 2048):
+            some = used[k:k + 2048]
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([parts[i].tobytes() for i in some],
                                                                                   pa.binary())], ["slice", "counts"])
 
     kind = "slice int, counts binary"
-    total = np.zeros((1 << bits) // SLICE * SLICE, np.uint32).reshape(-1, SLICE)
-    for row in texts.mapInArrow(count, kind).repartition("slice").mapInArrow(_sums, kind).collect():
-        total[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
-    return total.reshape(-1)
+    levels = np.zeros(((1 << bits) // SLICE, SLICE), np.uint8)
+    for row in texts.mapInArrow(count, kind).repartition("slice").mapInArrow(_levels, kind).collect():
+        levels[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+    return levels.reshape(-1)
 
 
 def _needed(size: int, percent: int) -> int:
@@ -85,7 +88,7 @@ def _needed(size: int, percent: int) -> int:
 
 def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Set size, set digest (``node``) and rare-first prefix of every document's n-gram set."""
-    counts = docs.sparkSession.sparkContext.broadcast(gram_counts(docs.select("text"), n))
+    counts = docs.sparkSession.sparkContext.broadcast(gram_levels(docs.select("text"), n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
@@ -113,8 +116,69 @@ def _node(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def member_bits(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """Bit table of the 64-bit values in the column ``key``: a small first test for membership.
+
+    Its size is fixed.  A full table lets more rows through to the join that follows, never fewer.
+    """
+    part = F.shiftrightunsigned("key", 64 - bits + 13)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at = batch[0].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            for k in np.unique(at >> np.uint64(13)):
+                own = (at[at >> np.uint64(13) == k] & np.uint64(8191)).astype(np.int64)
+                parts.setdefault(int(k), np.zeros(8192, bool))[own] = True
+        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()),
+                                          pa.array([np.packbits(p).tobytes() for p in parts.values()], pa.binary())],
+                                         ["part", "bits"])
+
+    table_ = np.zeros((1 << bits - 13, 1024), np.uint8)
+    for row in keys.select("key").repartition(part).mapInArrow(fill, "part long, bits binary").collect():
+        table_[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table_.reshape(-1)
+
+
+def may_hold(table_: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which 64-bit values may be in a bit table; false for those that certainly aren't."""
+    bits = len(table_).bit_length() + 2
+    at = keys.view(np.uint64) >> np.uint64(64 - bits)
+    return (table_[(at >> np.uint64(3)).astype(np.int64)] << (at & np.uint64(7)).astype(np.uint8)) & 128 > 0
+
+
+def _shared_entries(rows: DataFrame) -> DataFrame:
+    """Prefix n-grams that several different sets have: ``gram``, ``node``, ``size``, position ``at``."""
+    often = rows.where("node IS NOT NULL").select(F.explode("prefix").alias("key")).groupBy("key").count().where("count > 1")
+    shared = rows.sparkSession.sparkContext.broadcast(member_bits(often))
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["prefix"]
+            grams = lists.flatten().to_numpy()
+            lengths = np.diff(lists.offsets.to_numpy())
+            row = np.repeat(np.arange(len(batch)), lengths)
+            at = np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            keep = np.flatnonzero(may_hold(shared.value, grams))
+            yield pa.RecordBatch.from_arrays([pa.array(grams[keep]), batch["node"].take(pa.array(row[keep])),
+                                              batch["size"].take(pa.array(row[keep])), pa.array(at[keep])],
+                                             ["gram", "node", "size", "at"])
+
+    entries = stored(rows.where("node IS NOT NULL").select("node", "size", "prefix")
+                     .mapInArrow(unfold, "gram long, node long, size long, at long").distinct())
+    hubs = stored(entries.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                  .where("hub <> last").select("gram", "hub"))
+    return stored(entries.join(hubs, "gram"))
+
+
 def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """The whole n-gram sets of the wanted nodes (``node``, ``doc_id`` of one document that has it)."""
+    hashed = F.xxhash64("doc_id").alias("key")
+    shared = docs.sparkSession.sparkContext.broadcast(member_bits(wanted.select(hashed)))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(shared.value, batch["key"].to_numpy())))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +191,8 @@ def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()),
                                               pa.array(ranges, pa.binary())], ["node", "grams", "ranges"])
 
-    found = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+    some = docs.select("doc_id", "text", hashed).mapInArrow(choose, docs.select("doc_id", "text").schema)
+    found = some.join(wanted, "doc_id").select("node", "text")
     return found.mapInArrow(collect, "node long, grams binary, ranges binary").dropDuplicates(["node"])
 
 
@@ -200,18 +265,17 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(profiles(docs, n, percent))
     nodes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    one_each = rows.join(nodes, ["node", "doc_id"]).select("node", "size", "prefix").dropDuplicates(["node"])
-    entries = one_each.select("node", "size", F.posexplode("prefix").alias("at", "gram"))
-    entries = stored(entries)
-    shared = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
-    entries = stored(entries.join(stored(shared.select("gram", "hub")), "gram"))
+    entries = _shared_entries(rows)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return stored(_verified(pairs, stored(_node_sets(docs, stored(nodes.join(ends, "node")), n)), percent))
 
     hubs = entries.where("node = hub").select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"),
                                               F.col("at").alias("at_b"))
     mine = entries.select("gram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("at").alias("at_a"))
     first = stored(_filtered(mine.join(hubs, "gram"), percent))
-    sets = stored(_node_sets(docs, nodes.join(entries.select("node").distinct(), "node"), n))
-    links = stored(_verified(first, sets, percent))
+    links = similar(first)
     labels = components(links)
 
     known = stored(entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
@@ -220,7 +284,7 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     side = lambda label, node: known.select("gram", F.col("label").alias(label), F.col("node").alias(node),
                                             F.col("size").alias(f"size_{node}"), F.col("at").alias(f"at_{node}"))
     rest = _filtered(across.join(side("label", "a"), ["gram", "label"]).join(side("other", "b"), ["gram", "other"]), percent)
-    more = stored(_verified(rest.join(first, ["a", "b"], "left_anti"), sets, percent))
+    more = similar(stored(rest.join(first, ["a", "b"], "left_anti")))
     if not more.isEmpty():
         labels = components(links.union(more))
 
