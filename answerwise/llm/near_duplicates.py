@@ -279,8 +279,11 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     labels = components(links)
 
     known = stored(entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    parts = known.select("gram", "label").distinct()
-    across = (parts.toDF("gram", "label").join(parts.toDF("gram", "other"), "gram").where("label < other"))
+    # components whose members differ too much in size can't hold a similar pair
+    parts = known.groupBy("gram", "label").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    across = (parts.join(parts.toDF("gram", "other", "other_low", "other_high"), "gram")
+              .where(f"label < other AND 100 * high >= {percent} * other_low AND 100 * other_high >= {percent} * low")
+              .select("gram", "label", "other"))
     side = lambda label, node: known.select("gram", F.col("label").alias(label), F.col("node").alias(node),
                                             F.col("size").alias(f"size_{node}"), F.col("at").alias(f"at_{node}"))
     rest = _filtered(across.join(side("label", "a"), ["gram", "label"]).join(side("other", "b"), ["gram", "other"]), percent)
