@@ -150,7 +150,7 @@ def encoder_states(fit_rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, D
 def feature_lookups(fit_rows: DataFrame, groups: DataFrame) -> tuple[KeyedLookup, KeyedLookup]:
     """The fitted encoders, committed once and ready to join: by user_id, and by content_id."""
     users, per_content = encoder_states(fit_rows, groups)
-    weight = F.coalesce(F.col(QUESTION.count_col), F.lit(0)) + F.coalesce(F.col(TAG_GROUP.count_col), F.lit(0))
+    weight = F.coalesce(F.col(QUESTION.count_col), F.lit(0))     # the rows a question itself brings to the join
     return (prepare_lookup(users, ["user_id"], USER.count_col),
             prepare_lookup(per_content.withColumn("_w", weight), ["content_id"], "_w"))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from answerwise.sources import schemas
 
@@ -37,11 +40,25 @@ def lectures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lectures")
 
 
+def _questions_csv_rows(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
+    """CSV rows as text, and the condition that every value present has its declared type."""
+    raw = spark.read.option("header", True).csv(path)
+    readable = [F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull() for f in schemas.QUESTIONS]
+    return raw, reduce(Column.__and__, readable)
+
+
 def questions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a question catalogue exported as CSV with a header, using the declared schema.
 
-    The result has the same columns as the Parquet catalogue, so every
-    catalogue job accepts either source.
+    Columns are found by their header name, in any order.  The result has the same columns as the
+    Parquet catalogue, so every catalogue job accepts either source.  Rows with a value that can't be
+    read as its type are left to :func:`questions_csv_quarantine`.
     """
-    return (spark.read.schema(schemas.QUESTIONS).option("header", True).option("mode", "PERMISSIVE")
-            .csv(path))
+    raw, readable = _questions_csv_rows(spark, path)
+    return raw.where(readable).select(*[F.col(f.name).cast(f.dataType) for f in schemas.QUESTIONS])
+
+
+def questions_csv_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`questions_csv` leaves out, as they stand in the file."""
+    raw, readable = _questions_csv_rows(spark, path)
+    return raw.where(~readable)

@@ -91,3 +91,11 @@ def test_write_once_store(spark, fresh_workspace):
     first = store.build_once(spark, base, lambda: spark.range(3))
     second = store.build_once(spark, base, lambda: spark.range(5))
     assert first == second and spark.read.parquet(second).count() == 3
+
+
+def test_questions_csv_by_header_name(spark, tmp_path):
+    path = tmp_path / "questions.csv"
+    path.write_text("question_id,correct_answer,bundle_id,section,tags\n1,3,10,5,7 8\n2,0,20,bad,9\n")
+    assert [tuple(r) for r in tables.questions_csv(spark, str(path)).select(
+        "question_id", "bundle_id", "correct_answer", "section", "tags").collect()] == [(1, 10, 3, 5, "7 8")]
+    assert [r["question_id"] for r in tables.questions_csv_quarantine(spark, str(path)).collect()] == ["2"]
