@@ -6,20 +6,21 @@ rare-first order.  So only documents that share such a prefix n-gram are
 compared, after length, positional and suffix filters, and each pair once.
 
 Large groups of copies would still make a square of pairs.  Equal sets are one
-node from the start.  Different texts are compared in two steps: first each
-prefix n-gram's documents with one of them, then those pairs whose documents
-aren't in one component yet.  Every link between different components is found;
-pairs inside a known component need no test.
+node from the start.  Different texts are compared in rounds: first each prefix
+n-gram's documents with one of them, its hub, then those of other components with
+another hub, and at last all pairs whose documents aren't in one component yet.
+Every link between different components is found; pairs inside a known component
+need no test.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -32,8 +33,10 @@ COUNTER_BITS = 22
 SLICE = 1024
 #: Size of the tables that sort out rows before a join, as a power of two: 16 MB.
 FILTER_BITS = 27
-#: Ranges of n-gram hashes whose sizes bound an intersection from above (suffix filter).
-RANGES = 64
+#: Ranges of n-gram hashes whose sizes bound an intersection from above (suffix filter), as a power of two.
+RANGE_BITS = 7
+#: Rounds against one hub for each prefix n-gram.  More rounds leave fewer pairs to the last, exact one.
+HUB_ROUNDS = 2
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -87,29 +90,32 @@ def _needed(size: int, percent: int) -> int:
 
 
 def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Set size, set digest (``node``) and rare-first prefix of every document's n-gram set."""
+    """Set size, set digest (``node``), sizes by hash range and rare-first prefix of every document's n-gram set."""
     counts = docs.sparkSession.sparkContext.broadcast(gram_levels(docs.select("text"), n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
         mask = np.uint64(len(frequency) - 1)
         for batch in batches:
-            sizes, nodes, prefixes = [], [], []
+            sizes, nodes, ranges, prefixes = [], [], [], []
             for grams in _sets(batch["text"], n):
                 size = len(grams)
                 sizes.append(size)
                 nodes.append(_node(grams) if size else None)
+                ranges.append(np.bincount(grams >> np.uint64(64 - RANGE_BITS), minlength=1 << RANGE_BITS)
+                              .astype(np.uint32).tobytes())
                 order = np.lexsort((grams, frequency[grams & mask]))
                 prefixes.append(grams[order[:size - _needed(size, percent) + 1 if size else 0]].view(np.int64))
             lengths = np.cumsum([0, *map(len, prefixes)])
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(ranges, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(flat))],
-                ["doc_id", "size", "node", "prefix"])
+                ["doc_id", "size", "node", "ranges", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, size long, node long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {kind}, size long, node long, ranges binary, prefix array<long>")
 
 
 def _node(grams: np.ndarray) -> int:
@@ -124,14 +130,13 @@ def member_bits(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     part = F.shiftrightunsigned("key", 64 - bits + 13)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
+        own = np.zeros(1 << bits - 3, np.uint8)
         for batch in batches:
             at = batch[0].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
-            for k in np.unique(at >> np.uint64(13)):
-                own = (at[at >> np.uint64(13) == k] & np.uint64(8191)).astype(np.int64)
-                parts.setdefault(int(k), np.zeros(8192, bool))[own] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()),
-                                          pa.array([np.packbits(p).tobytes() for p in parts.values()], pa.binary())],
+            np.bitwise_or.at(own, (at >> np.uint64(3)).astype(np.int64), np.uint8(128) >> (at & np.uint64(7)).astype(np.uint8))
+        parts = own.reshape(-1, 1024)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([parts[k].tobytes() for k in used], pa.binary())],
                                          ["part", "bits"])
 
     table_ = np.zeros((1 << bits - 13, 1024), np.uint8)
@@ -166,9 +171,8 @@ def _shared_entries(rows: DataFrame) -> DataFrame:
 
     entries = stored(rows.where("node IS NOT NULL").select("node", "size", "prefix")
                      .mapInArrow(unfold, "gram long, node long, size long, at long").distinct())
-    hubs = stored(entries.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                  .where("hub <> last").select("gram", "hub"))
-    return stored(entries.join(hubs, "gram"))
+    several = entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    return stored(entries.join(several.select("gram"), "gram"))
 
 
 def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -182,55 +186,68 @@ def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sets, ranges = [], [], []
+            nodes, sets = [], []
             for node, grams in zip(batch["node"].to_pylist(), _sets(batch["text"], n)):
                 if len(grams) and node == _node(grams):
                     nodes.append(node)
                     sets.append(grams.tobytes())
-                    ranges.append(np.bincount(grams >> np.uint64(58), minlength=RANGES).astype(np.uint32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()),
-                                              pa.array(ranges, pa.binary())], ["node", "grams", "ranges"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "grams"])
 
     some = docs.select("doc_id", "text", hashed).mapInArrow(choose, docs.select("doc_id", "text").schema)
     found = some.join(wanted, "doc_id").select("node", "text")
-    return found.mapInArrow(collect, "node long, grams binary, ranges binary").dropDuplicates(["node"])
+    return (found.mapInArrow(collect, "node long, grams binary").dropDuplicates(["node"])
+            .withColumn("size", F.expr("octet_length(grams) div 8")))
+
 
+def _tested(pairs: DataFrame, values: DataFrame, kind: type, shared: Callable[[np.ndarray, np.ndarray], int],
+            percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that reach the threshold when ``shared`` gives the size of their intersection.
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) whose similarity reaches the threshold."""
+    ``values`` has an array of numbers for each node, as bytes, and its set size.
+    """
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y, in_x, in_y in zip(batch["x"], batch["y"], batch["in_x"], batch["in_y"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(x) + len(y)
-                most = np.minimum(np.frombuffer(in_x.as_buffer(), np.uint32), np.frombuffer(in_y.as_buffer(), np.uint32)).sum()
-                if (100 + percent) * int(most) < percent * both:      # suffix filter
-                    keep.append(False)
-                    continue
-                shared = np.count_nonzero(x[np.searchsorted(x, y).clip(max=len(x) - 1)] == y)
-                keep.append((100 + percent) * shared >= percent * both)
+            keep = [(100 + percent) * int(shared(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)))
+                    >= percent * both for x, y, both in zip(batch["x"], batch["y"], batch["both"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"), F.col("ranges").alias("in_x"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"), F.col("ranges").alias("in_y"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long")
+    left, right = (values.toDF(node, value, f"size_{node}") for node, value in (("a", "x"), ("b", "y")))
+    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+            .select("a", "b", "x", "y", (F.col("size_a") + F.col("size_b")).alias("both")).mapInArrow(test, "a long, b long"))
+
+
+def _most_shared(x: np.ndarray, y: np.ndarray) -> int:
+    """Upper bound of an intersection from the sizes of both sets by hash range."""
+    return np.minimum(x, y).sum()
+
+
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    return np.count_nonzero(x[np.searchsorted(x, y).clip(max=len(x) - 1)] == y)
 
 
-def _filtered(matches: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs that pass the length and positional filters, once each.
+def _fits(percent: int, a: str = "a", b: str = "b") -> Column:
+    """Length and positional filter for two nodes with a common prefix n-gram.
 
-    ``matches``: nodes ``a`` and ``b`` with set sizes and positions of one shared prefix n-gram.
-    Before the first shared n-gram the sets have nothing in common, so the n-grams that follow it
-    bound the intersection.
+    ``size``: set size; ``left``: n-grams from the common one to the end of the rare-first order.
+    If it is the first common one, the sets share no more than the shorter of these rests.  For two
+    components, ``size`` is the smallest set, ``most`` the largest, and ``left`` the longest rest.
     """
-    first = (matches.where((F.col("a") != F.col("b"))
-                           & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("size_a") + F.col("size_b")).alias("both"),
-                     F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")).alias("most"))
-             .groupBy("a", "b").agg(F.first("both").alias("both"), F.max("most").alias("most")))
-    return first.where((100 + percent) * F.col("most") >= percent * F.col("both")).select("a", "b")
+    return F.expr(f"100 * most_{a} >= {percent} * size_{b} AND 100 * most_{b} >= {percent} * size_{a} "
+                  f"AND {100 + percent} * least(left_{a}, left_{b}) >= {percent} * (size_{a} + size_{b})")
+
+
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    """Rows with every column but ``gram`` named for one side of a join."""
+    return rows.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "gram"])
+
+
+def _pairs(matches: DataFrame) -> DataFrame:
+    return matches.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -264,32 +281,39 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(profiles(docs, n, percent))
-    nodes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    entries = _shared_entries(rows)
+    nodes = stored(rows.where("node IS NOT NULL").groupBy("node")
+                   .agg(F.min("doc_id").alias("doc_id"), F.first("ranges").alias("ranges"), F.first("size").alias("size")))
+    entries = _shared_entries(rows).selectExpr("gram", "node", "size", "size AS most", "size - at AS left")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return stored(_verified(pairs, stored(_node_sets(docs, stored(nodes.join(ends, "node")), n)), percent))
-
-    hubs = entries.where("node = hub").select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"),
-                                              F.col("at").alias("at_b"))
-    mine = entries.select("gram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("at").alias("at_a"))
-    first = stored(_filtered(mine.join(hubs, "gram"), percent))
-    links = similar(first)
-    labels = components(links)
-
-    known = stored(entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    # components whose members differ too much in size can't hold a similar pair
-    parts = known.groupBy("gram", "label").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    across = (parts.join(parts.toDF("gram", "other", "other_low", "other_high"), "gram")
-              .where(f"label < other AND 100 * high >= {percent} * other_low AND 100 * other_high >= {percent} * low")
-              .select("gram", "label", "other"))
-    side = lambda label, node: known.select("gram", F.col("label").alias(label), F.col("node").alias(node),
-                                            F.col("size").alias(f"size_{node}"), F.col("at").alias(f"at_{node}"))
-    rest = _filtered(across.join(side("label", "a"), ["gram", "label"]).join(side("other", "b"), ["gram", "other"]), percent)
-    more = similar(stored(rest.join(first, ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        labels = components(links.union(more))
+        ranges = stored(nodes.select("node", "ranges", "size").join(_ends(pairs), "node"))
+        likely = stored(_tested(pairs, ranges, np.uint32, _most_shared, percent))
+        wanted = stored(nodes.select("node", "doc_id").join(_ends(likely), "node"))
+        return stored(_tested(likely, stored(_node_sets(docs, wanted, n)), np.uint64, _shared, percent))
+
+    links = labels = tried = None
+    for turn in range(HUB_ROUNDS + 1):
+        known = entries.withColumn("label", F.col("node")) if labels is None else stored(
+            entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        if turn < HUB_ROUNDS:
+            # one hub for as many n-grams as possible makes few pairs; later on, each n-gram has a hub of its own
+            place = F.xxhash64("node", "gram", F.lit(turn)) if turn else F.col("node")
+            hubs = (known.groupBy("gram").agg(F.min_by(F.struct(*known.drop("gram").columns), place).alias("hub"))
+                    .select("gram", "hub.*"))
+            matches = _side(known, "a").join(_side(hubs, "b"), "gram").where(_fits(percent) & F.expr("label_a <> label_b"))
+        else:
+            parts = known.groupBy("gram", "label").agg(F.min("size").alias("size"), F.max("most").alias("most"),
+                                                       F.max("left").alias("left"))
+            across = (_side(parts, "a").join(_side(parts, "b"), "gram").where(_fits(percent) & F.expr("label_a < label_b"))
+                      .select("gram", "label_a", "label_b"))
+            matches = (across.join(_side(known, "a"), ["gram", "label_a"]).join(_side(known, "b"), ["gram", "label_b"])
+                       .where(_fits(percent)))
+        pairs = _pairs(matches)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.union(pairs)
+        found = similar(pairs)
+        links = found if links is None else links.union(found)
+        labels = components(links)
 
     named = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
