@@ -2,10 +2,10 @@
 
 Instead of refitting on the whole log, the batch is reduced to per-key
 partial sums and added to the stored state; keys only in the batch are
-inserted, keys in both are updated, others are unchanged.  Each merge writes
-the new state under a key naming the stored state and the batch, and a merge
-whose result already committed is not repeated, so merging the same batch
-twice gives the same state.
+inserted, keys in both are updated, others are unchanged.  A merged state
+carries the names of its batches in the column ``merged``, committed with the
+figures, so merging a batch again, into the old state or the merged one, gives
+the same state.
 """
 
 from __future__ import annotations
@@ -25,22 +25,16 @@ CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 
 def merge_batch(spark: SparkSession, state_path: str, batch_rows: DataFrame, spec: EncoderSpec,
                 batch_key: str, out_base: str) -> str:
-    """Add ``batch_rows`` (distinct events) to the state at ``state_path``; returns the merged path.
-
-    The record of merged batches is the set of committed ``merged/<state>/<batch>``
-    tables plus a manifest line per merge.
-    """
-    keys = list(spec.keys)
-    target = f"{out_base}/merged/{store.digest(state_path)}/{batch_key}"
-    done = store.completed_attempt(spark, target)
-    if done:
-        return done
+    """Add ``batch_rows`` (distinct events) to the state at ``state_path``; returns the merged path."""
     old = spark.read.parquet(state_path)
-    path = store.build_once(spark, target,
-                            lambda: add_partials(old, partial_state(batch_rows, spec), keys, ["n", "s"]))
-    store.write_text(spark, f"{out_base}/merged/{store.digest(state_path)}/{batch_key}.merged",
-                     f"{state_path} + {batch_key} -> {path}\n")
-    return path
+    first = old.select("merged").first() if "merged" in old.columns else None
+    merged = list(first["merged"]) if first else []
+    if batch_key in merged:
+        return state_path
+    names = F.array(*map(F.lit, [*merged, batch_key]))
+    return store.build_once(
+        spark, f"{out_base}/merged/{store.digest(state_path)}/{batch_key}",
+        lambda: add_partials(old, partial_state(batch_rows, spec), list(spec.keys), ["n", "s"]).withColumn("merged", names))
 
 
 def state_view(df: DataFrame, spec: EncoderSpec) -> DataFrame:

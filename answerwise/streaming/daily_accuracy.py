@@ -65,13 +65,11 @@ def _merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def run(spark: SparkSession, stream: DataFrame, base: str,
         allowance_days: int = ALLOWANCE_DAYS) -> str | None:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = f"{base}/state/batch={batch_id:012d}"
-        if store.completed_attempt(spark, target):
-            return
         prev_path = encoder_state.latest_state_path(spark, base, before=batch_id)
         prev = spark.read.parquet(prev_path) if prev_path else None
-        merged = _merge(prev, day_partials(batch))
-        path = store.build_once(spark, target, lambda: merged)
+        # after a stop between the two writes, the state is there and only the emitted days are missing
+        path = store.build_once(spark, f"{base}/state/batch={batch_id:012d}", lambda: _merge(
+            prev, day_partials(encoder_state.unseen(spark, batch, batch_id, base))))
         state = spark.read.parquet(path)
         clock = state.agg(F.max("last_arrival")).first()[0]
         if clock is None:
@@ -85,7 +83,7 @@ def run(spark: SparkSession, stream: DataFrame, base: str,
         store.build_once(spark, f"{base}/emitted/batch={batch_id:012d}",
                          lambda: newly.select("day", "attempts", "correct"))
 
-    query = (encoder_state.deduplicated(stream).writeStream.foreachBatch(merge)
+    query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

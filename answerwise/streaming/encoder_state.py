@@ -1,11 +1,10 @@
 """Encoder state kept current from the interaction stream.
 
-The log is read as a file stream.  Redelivered copies are dropped with a
-watermark on arrival time, so the de-duplication state expires instead of
-growing forever (copies of an event share its ``ingested_at``).  Every
-micro-batch is reduced to per-key partial sums (labelled attempts and
-correct answers), which are added to the stored state table; the sum form
-makes the update exact whatever the batch sizes or order.
+The log is read as a file stream.  Redelivered copies are dropped by event id,
+against the ids that earlier batches stored by arrival day, so no row is lost
+for being late.  Every micro-batch is reduced to per-key partial sums (labelled
+attempts and correct answers), which are added to the stored state table; the
+sum form makes the update exact whatever the batch sizes or order.
 
 Each micro-batch writes one new state version keyed by its batch id, and a
 version is reused only after its write committed.  The stream's checkpoint
@@ -24,7 +23,7 @@ from answerwise.functions.columns import LABEL, all_not_null, is_labelled, is_qu
 from answerwise.operators.encoders import QUESTION, TAG_GROUP, USER, EncoderSpec
 from answerwise.sources import schemas, store, tables
 
-DEDUP_DELAY = "1 hour"     # copies of an event arrive together; this bounds the de-dup state
+MAX_BATCH_BYTES = 64 << 30     # input files that one micro-batch takes, unless a number of files is given
 
 
 def interaction_stream(spark: SparkSession, tables_dir: str,
@@ -38,23 +37,32 @@ def interaction_stream(spark: SparkSession, tables_dir: str,
     reader = spark.readStream.schema(schemas.INTERACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     table = tables.table_path(tables_dir, "interactions")
     if store.is_dir(spark, table):
         return reader.parquet(table)
     return reader.option("pathGlobFilter", "interactions*.parquet").parquet(tables_dir)
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies, keeping row ids for ``delay`` of arrival time.
+def unseen(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> DataFrame:
+    """One row for each event of the batch that no earlier batch had.
 
-    Copies of an event share its ``ingested_at``, so they fall inside the
-    delay whatever the batch boundaries.  The delay is also the disorder the
-    stream tolerates: a row that arrives more than ``delay`` behind the
-    newest arrival already seen is dropped as late, as for any watermarked
-    stateful stream.  Exact de-duplication over unbounded disorder would have
-    to keep every row id ever seen.
+    Copies of an event share its ``ingested_at``, so only the ids that earlier batches stored for
+    the batch's own arrival days are read.  Rows may arrive in any order and as late as they like.
     """
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["row_id"])
+    ids = [F.col("row_id"), F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int").alias("arrival_day")]
+    new = batch.dropDuplicates(["row_id"])
+    earlier = [path for number, path in _versions(spark, f"{base}/seen") if number < batch_id]
+    if earlier:
+        days = [r[0] for r in batch.select(ids[1]).distinct().collect()]
+        wanted = F.col("arrival_day").isin([d for d in days if d is not None])
+        seen = (spark.read.schema("row_id bigint, arrival_day int").parquet(*earlier)
+                .where(wanted | F.col("arrival_day").isNull()).select(F.col("row_id").alias("seen_id")))
+        new = new.join(seen, F.col("row_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    store.build_once(spark, f"{base}/seen/batch={batch_id:012d}",
+                     lambda: new.select(*ids).repartitionByRange("arrival_day", "row_id").sortWithinPartitions("arrival_day"))
+    return new
 
 
 def partial_state(rows: DataFrame, spec: EncoderSpec) -> DataFrame:
@@ -75,9 +83,10 @@ def add_partials(old: DataFrame | None, new: DataFrame, keys: list[str],
                                      for c in sums])
 
 
-def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Batch number and path of every committed table in a folder of ``batch=<number>`` tables."""
     out = []
-    for d in store.list_dirs(spark, f"{base}/state"):
+    for d in store.list_dirs(spark, folder):
         name = d.rsplit("/", 1)[-1]
         if name.startswith("batch="):
             done = store.completed_attempt(spark, d)
@@ -87,7 +96,7 @@ def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
 
 
 def latest_state_path(spark: SparkSession, base: str, before: int | None = None) -> str | None:
-    versions = [(b, p) for b, p in _versions(spark, base) if before is None or b < before]
+    versions = [(b, p) for b, p in _versions(spark, f"{base}/state") if before is None or b < before]
     return versions[-1][1] if versions else None
 
 
@@ -104,12 +113,12 @@ def run_stateful_stream(spark: SparkSession, stream: DataFrame, base: str,
             return
         prev_path = latest_state_path(spark, base, before=batch_id)
         prev = spark.read.parquet(prev_path) if prev_path else None
-        merged = add_partials(prev, to_partial(batch), keys, sums)
+        merged = add_partials(prev, to_partial(unseen(spark, batch, batch_id, base)), keys, sums)
         if finish is not None:
             merged = finish(merged)
         store.build_once(spark, target, lambda: merged)
 
-    query = (deduplicated(stream).writeStream
+    query = (stream.writeStream
              .foreachBatch(merge)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True)
@@ -139,8 +148,9 @@ def stream_encoder_state(spark: SparkSession, stream: DataFrame, spec: EncoderSp
 
 
 def _base(spark: SparkSession, name: str, tables_dir: str, extra: str = "") -> str:
-    version = store.files_version(spark, tables.interactions(spark, tables_dir))
-    return f"{store.workspace(spark)}/streams/{name}/{store.digest(version, extra)}"
+    """Folder of a stream's state and checkpoint: one for each input folder, whatever files arrive in it."""
+    source = store.qualify(spark, tables.table_path(tables_dir, "interactions"))
+    return f"{store.workspace(spark)}/streams/{name}/{store.digest(source, extra)}"
 
 
 def stream_user_state(spark: SparkSession, tables_dir: str) -> DataFrame:

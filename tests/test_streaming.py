@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from answerwise.plans import features
-from answerwise.sources import tables
+from answerwise.plans import features, state_merge
+from answerwise.sources import store, tables
 from answerwise.streaming import daily_accuracy, encoder_state
 from conftest import data_dir
 
@@ -38,7 +38,7 @@ def test_stream_equals_batch_state_across_batches(spark, fresh_workspace):
     got = encoder_state._state_view(spark, path, encoder_state.USER, "user_id bigint")
     want = features.user_stats_job(spark, src)
     assert _sorted(got, 0) == _sorted(want, 0)
-    versions = encoder_state._versions(spark, base)
+    versions = encoder_state._versions(spark, f"{base}/state")
     assert len(versions) >= 4
     # a restart over the same input consumes nothing new and changes nothing
     again = encoder_state.stream_encoder_state(
@@ -112,3 +112,54 @@ def test_restart_picks_up_new_files_without_double_counting(spark, fresh_workspa
         pq.write_table(pq.read_table(os.path.join(full, name)), os.path.join(d, name))
     got = run()
     assert _sorted(got, 0) == _sorted(features.user_stats_job(spark, src), 0)
+
+
+def _write_parts(full, folder, names):
+    for name in names:
+        pq.write_table(pq.read_table(os.path.join(full, name)), os.path.join(folder, name))
+
+
+def test_files_delivered_newest_first_lose_no_rows(spark, fresh_workspace):
+    src = data_dir("sf0.001")
+    full = _split_log(spark, src)
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(os.path.join(d, "interactions.parquet"))
+    want = _sorted(features.user_stats_job(spark, src), 0)
+    for name in sorted(os.listdir(full), reverse=True):     # one file between two runs of the same job
+        _write_parts(full, os.path.join(d, "interactions.parquet"), [name])
+        got = encoder_state.stream_user_state(spark, d)
+    assert _sorted(got, 0) == want
+
+
+def test_days_are_emitted_after_a_stop_between_state_and_emission(spark, fresh_workspace, monkeypatch):
+    d = _split_log(spark, data_dir("sf0.001"), parts=2)
+    build = store.build_once
+
+    def stopping(spark_, base, *args):
+        if "/emitted/" in base:
+            raise RuntimeError("made-up stop")
+        return build(spark_, base, *args)
+
+    def emitted(base):
+        daily_accuracy.run(spark, encoder_state.interaction_stream(spark, d, max_files_per_trigger=1), base)
+        paths = [p for _, p in encoder_state._versions(spark, f"{base}/emitted")]
+        return sorted(tuple(r) for r in spark.read.parquet(*paths).collect())
+
+    want = emitted(f"{fresh_workspace}/whole")
+    monkeypatch.setattr(store, "build_once", stopping)
+    with pytest.raises(Exception, match="made-up stop"):
+        emitted(f"{fresh_workspace}/stopped")
+    monkeypatch.undo()
+    assert want and emitted(f"{fresh_workspace}/stopped") == want
+
+
+def test_merging_a_batch_into_the_merged_state_changes_nothing(spark, fresh_workspace):
+    rows = features._question_rows(spark, data_dir("sf0.001"))
+    old = store.build_once(spark, f"{fresh_workspace}/old", lambda: encoder_state.partial_state(
+        rows.where("row_id % 2 = 0"), encoder_state.USER))
+    batch = rows.where("row_id % 2 = 1")
+    merge = lambda path: state_merge.merge_batch(spark, path, batch, encoder_state.USER, "odd", fresh_workspace)
+    merged = merge(old)
+    assert merge(merged) == merged == merge(old)
+    total = spark.read.parquet(merged).agg(F.sum("n")).first()[0]
+    assert total == rows.where("answered_correctly IN (0, 1) AND user_id IS NOT NULL").count()
