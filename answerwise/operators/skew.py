@@ -78,3 +78,24 @@ def salted_left_join(rows: DataFrame, state: DataFrame, keys: list[str], weight:
                      salts: int = SALTS) -> DataFrame:
     """``rows`` left-joined to ``state`` on ``keys``, hot keys salted."""
     return prepare_lookup(state, keys, weight, hot_share, salts).join(rows, salt_from)
+
+
+def hot_keys_of(rows: DataFrame, keys: list[str], hot_share: float = HOT_SHARE) -> DataFrame:
+    """Keys that hold at least ``hot_share`` of ``rows``: at most ``1 / hot_share`` of them."""
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = per_key.agg(F.sum("_rows").alias("_total"))
+    return (per_key.crossJoin(F.broadcast(total))               # total is a single row
+            .where(F.col("_rows") >= F.lit(hot_share) * F.col("_total"))
+            .select(*keys, F.lit(True).alias("_hot")))
+
+
+def balanced_left_join(rows: DataFrame, state: DataFrame, keys: list[str], salt_from: str = "row_id",
+                       counted: DataFrame | None = None, hot_share: float = HOT_SHARE,
+                       salts: int = SALTS) -> DataFrame:
+    """``rows`` left-joined to ``state``, salting the keys that are hot among the rows themselves.
+
+    Keys that the state lacks are salted too.  ``counted`` may hold the same keys in a table that is
+    cheaper to read than ``rows``; it only decides what is hot, never the result.
+    """
+    hot = hot_keys_of(rows if counted is None else counted, keys, hot_share)
+    return KeyedLookup(state, keys, hot, salts).join(rows, salt_from)

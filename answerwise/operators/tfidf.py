@@ -77,17 +77,19 @@ def scaled_sparse(weights: DataFrame, moments: DataFrame) -> DataFrame:
 def standard_scale_dense(catalogue_ids: DataFrame, weights: DataFrame, moments: DataFrame) -> DataFrame:
     """The full standardised matrix: one row per (question, vocabulary term), zeros included.
 
-    The result is questions x vocabulary by definition, so it is produced by
-    pairing every question with every term of the (size-checked, broadcast)
-    vocabulary; the clustering path never builds it and uses
-    ``scaled_sparse`` instead.
+    The result is questions x vocabulary by definition, so every question meets every term.  A
+    question brings its own weights along as a map, so the grid itself is never shuffled.  The
+    vocabulary is broadcast up to ``MAX_VOCABULARY`` terms and paired by Spark's own choice beyond.
+    The clustering path never builds this table and uses ``scaled_sparse`` instead.
     """
-    vocab = moments.select("term", "mean", "deviation")
-    grid = catalogue_ids.select("content_id").crossJoin(F.broadcast(vocab))
-    full = grid.join(weights.select("content_id", "term", "weight"), on=["content_id", "term"], how="left")
-    w = F.coalesce(F.col("weight"), F.lit(0.0))
+    vocab = moments.select("term", "mean", "deviation").persist()
+    if vocab.count() <= MAX_VOCABULARY:
+        vocab = F.broadcast(vocab)
+    own = weights.groupBy("content_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("_own"))
+    grid = catalogue_ids.select("content_id").join(own, on="content_id", how="left").crossJoin(vocab)
+    w = F.coalesce(F.try_element_at("_own", "term"), F.lit(0.0))
     scaled = F.when(F.col("deviation") > 0, (w - F.col("mean")) / F.col("deviation")).otherwise(F.lit(0.0))
-    return full.select("content_id", "term", scaled.alias("scaled"))
+    return grid.select("content_id", "term", scaled.alias("scaled"))
 
 
 def vocabulary_table(idf: DataFrame, moments: DataFrame) -> list[tuple[str, float, float]]:

@@ -14,7 +14,7 @@ from answerwise.functions.columns import (
 from answerwise.operators import encoders
 from answerwise.operators.encoders import EncoderSpec, QUESTION, TAG_GROUP, USER
 from answerwise.operators.running import running_totals
-from answerwise.operators.skew import KeyedLookup, prepare_lookup
+from answerwise.operators.skew import KeyedLookup, balanced_left_join, prepare_lookup
 from answerwise.sources import catalogue, folds, tables
 from answerwise.sources.interactions import question_events
 
@@ -101,18 +101,18 @@ def keyed_target_features(apply_rows: DataFrame, fit_rows: DataFrame, keys: list
     return encoders.apply_state(apply_rows, encoders.fit_state(fit_rows, spec), spec)
 
 
-def user_and_question_sums(fit_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def user_and_question_sums(fit_rows: DataFrame, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
     """(user_id, n, s) and (content_id, n, s) from ONE aggregation over the fit rows.
 
     ``n`` counts labelled question rows and ``s`` sums their labels.  Both
     keys are grouping sets of one aggregate, so the rows are read and
     shuffled once for both encoders (the two results share that exchange).
     """
-    q = fit_rows.where(is_question_row()).select("user_id", "content_id", LABEL)
+    q = fit_rows.where(is_question_row(label)).select("user_id", "content_id", label)
     agg = (q.groupingSets([["user_id"], ["content_id"]], "user_id", "content_id")
            .agg(F.grouping_id().alias("_set"),
-                F.count(F.when(is_labelled(), F.lit(1))).alias("n"),
-                F.sum(F.when(is_labelled(), F.col(LABEL))).cast("bigint").alias("s")))
+                F.count(F.when(is_labelled(label), F.lit(1))).alias("n"),
+                F.sum(F.when(is_labelled(label), F.col(label))).cast("bigint").alias("s")))
     users = agg.where((F.col("_set") == 1) & F.col("user_id").isNotNull()).select("user_id", "n", "s")
     questions = (agg.where((F.col("_set") == 2) & F.col("content_id").isNotNull())
                  .select("content_id", "n", "s"))
@@ -135,10 +135,10 @@ def tag_group_sums(question_sums: DataFrame, groups: DataFrame) -> DataFrame:
             .groupBy("tag_group").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
 
 
-def encoder_states(fit_rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def encoder_states(fit_rows: DataFrame, groups: DataFrame, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
     """The three fitted encoders as two lookup tables: by user_id, and by content_id
     (question pair and the question's tag-group pair, joined up front)."""
-    users, questions = user_and_question_sums(fit_rows)
+    users, questions = user_and_question_sums(fit_rows, label)
     tags = _as_state(tag_group_sums(questions, groups), ["tag_group"], TAG_GROUP)
     per_tag_content = (groups.select("content_id", "tag_group").join(tags, on="tag_group")
                        .drop("tag_group"))
@@ -147,9 +147,13 @@ def encoder_states(fit_rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, D
     return _as_state(users, ["user_id"], USER), per_content
 
 
-def feature_lookups(fit_rows: DataFrame, groups: DataFrame) -> tuple[KeyedLookup, KeyedLookup]:
+def feature_lookups(fit_rows: DataFrame, groups: DataFrame, label: str = LABEL) -> tuple[KeyedLookup, KeyedLookup]:
     """The fitted encoders, committed once and ready to join: by user_id, and by content_id."""
-    users, per_content = encoder_states(fit_rows, groups)
+    return prepare_lookups(*encoder_states(fit_rows, groups, label))
+
+
+def prepare_lookups(users: DataFrame, per_content: DataFrame) -> tuple[KeyedLookup, KeyedLookup]:
+    """Lookups from the user state and from the question and tag-group pairs of every content_id."""
     weight = F.coalesce(F.col(QUESTION.count_col), F.lit(0))     # the rows a question itself brings to the join
     return (prepare_lookup(users, ["user_id"], USER.count_col),
             prepare_lookup(per_content.withColumn("_w", weight), ["content_id"], "_w"))
@@ -173,18 +177,24 @@ def feature_union(apply_rows: DataFrame, fit_rows: DataFrame, groups: DataFrame)
     return apply_features(apply_rows, feature_lookups(fit_rows, groups))
 
 
-def attach_questions(rows: DataFrame, clean_catalogue: DataFrame) -> DataFrame:
-    """Catalogue columns on every row; rows whose question is not catalogued keep nulls."""
+def attach_questions(rows: DataFrame, clean_catalogue: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Catalogue columns on every row; rows whose question is not catalogued keep nulls.
+
+    Rows of hot questions are spread over many tasks; ``counted`` as in ``balanced_left_join``.
+    """
     cat = clean_catalogue.select("content_id", "bundle_id", "section", "tags")
-    return rows.join(cat, on="content_id", how="left")
+    return balanced_left_join(rows, cat, ["content_id"], counted=counted)
 
 
 def uncatalogued_content(rows: DataFrame, clean_catalogue: DataFrame) -> DataFrame:
-    """Question content ids with no usable catalogue entry, with attempts and distinct users."""
-    missing = rows.join(clean_catalogue.select("content_id"), on="content_id", how="left_anti")
-    return (missing.groupBy("content_id")
-            .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.count_distinct("user_id").alias("users")))
+    """Question content ids with no usable catalogue entry, with attempts and distinct users.
+
+    Attempts are summed per question before the catalogue is consulted, so no row of a hot question
+    travels to the join.
+    """
+    per_user = rows.groupBy("content_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_question = per_user.groupBy("content_id").agg(F.sum("_n").alias("attempts"), F.count("user_id").alias("users"))
+    return per_question.join(clean_catalogue.select("content_id"), on="content_id", how="left_anti")
 
 
 def prior_features(rows: DataFrame, key: str, order: tuple[str, ...] = ("ts", "row_id"),
@@ -259,9 +269,9 @@ def keyed_target_features_job(spark: SparkSession, tables_dir: str, fold: int =
 
 
 def attach_questions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = question_events(tables.interactions(spark, tables_dir),
-                           ["row_id", "content_id", LABEL])
-    return (attach_questions(rows, catalogue.catalogue(spark, tables_dir))
+    log = tables.interactions(spark, tables_dir)
+    rows = question_events(log, ["row_id", "content_id", LABEL])
+    return (attach_questions(rows, catalogue.catalogue(spark, tables_dir), counted=log.where(is_question_row()))
             .select("row_id", "content_id", LABEL, "bundle_id", "section", "tags"))
 
 

@@ -98,7 +98,7 @@ def positive_class_weights(rows: DataFrame, positive_weight: float = 2.0) -> Dat
 
 def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
                         groups: DataFrame, settings: dict | None = None,
-                        parallelism: int = 4) -> dict[tuple[int, str], str]:
+                        parallelism: int = 4, target: str = LABEL) -> dict[tuple[int, str], str]:
     """Compute (or reuse) one stored feature table per fold and split.
 
     Tables are keyed on the log and window file versions, the tag-group
@@ -107,8 +107,11 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
     reused only once its write committed; after a stop only missing tables
     are computed.  Training features are in-sample (the fit table is the
     train split itself); validation features use training labels only.
+    ``target`` names the 0/1 column to predict; -1 in it marks rows to leave out.
     """
     settings = settings or {"encoders": ["user_id", "content_id", "tag_group"], "defaults": [0, 0.5]}
+    if target != LABEL:
+        settings = settings | {"target": target}
     dataset = folds.fold_dataset_path(spark, log, windows)
     version = store.digest(dataset, store.content_version(groups.select("content_id", "tag_group")),
                            settings)
@@ -121,7 +124,7 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
         # touches only that partition.
         def split_rows(split, fold=window.fold):
             return (folded.where((F.col("fold") == F.lit(fold)) & (F.col("split") == F.lit(split)))
-                    .where(is_question_row()).select("row_id", "user_id", "content_id", LABEL))
+                    .where(is_question_row(target)).select("row_id", "user_id", "content_id", target))
         train, valid = split_rows(folds.TRAIN), split_rows(folds.VALID)
         targets = {split: f"{base}/fold={window.fold}/split={split}" for split in (folds.TRAIN, folds.VALID)}
         tasks.append((window.fold, train, valid, targets))
@@ -133,13 +136,13 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
             return {(fold, s): p for s, p in done.items()}
         # The encoders of a fold are fitted and committed once, then applied
         # to both of its splits.
-        lookups = feature_lookups(train, groups)
+        lookups = feature_lookups(train, groups, target)
         out = {}
         for split, rows in ((folds.TRAIN, train), (folds.VALID, valid)):
             def build(rows=rows, split=split):
                 return apply_features(rows, lookups).select(
                     F.lit(fold).alias("fold"), F.lit(split).alias("split"), "row_id",
-                    F.col(LABEL).alias("label"), *FEATURE_COLUMNS)
+                    F.col(target).alias("label"), *FEATURE_COLUMNS)
             out[(fold, split)] = store.build_once(spark, targets[split], build)
         return out
 

@@ -9,8 +9,11 @@ stored, so every trial of every family reads the same tables.
 
 from __future__ import annotations
 
+import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from answerwise.operators import metrics, models
-from answerwise.plans import fold_jobs, tag_groups
+from answerwise.operators.encoders import QUESTION, TAG_GROUP, USER
+from answerwise.plans import fold_jobs, scoring, tag_groups
 from answerwise.sources import folds, store, tables
+from answerwise.sources.interactions import question_events
 
 N_TRIALS = 30
 SEED = 42
@@ -39,11 +44,12 @@ class Family(Protocol):
 
 @dataclass
 class MLlibFamily:
-    """One of the four MLlib classifier families."""
+    """One of the four MLlib classifier families, on all six features or on some of them."""
     name: str
+    features: list[str] = field(default_factory=lambda: models.FEATURES)
 
     def fit(self, train: DataFrame, params: dict, seed: int) -> Predictor:
-        return models.fit(train, self.name, params, seed)
+        return models.fit(train, self.name, params, seed, self.features)
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -64,7 +70,10 @@ def fold_predictions(spark: SparkSession, feature_tables: dict, family: Family,
 
 def cross_validate(spark: SparkSession, feature_tables: dict, family: Family, params: dict,
                    seed: int = SEED) -> DataFrame:
-    """(fold, score) for every fold, each refitted on its own training split."""
+    """(fold, score) for every fold, each refitted on its own training split.
+
+    A fold without scored rows keeps its row, with a null score.
+    """
     fold_ids = sorted({f for f, _ in feature_tables})
     # Folds are independent fits; submitting them together uses the cluster's
     # idle cores while one fold's job waits on the scheduler.
@@ -74,7 +83,9 @@ def cross_validate(spark: SparkSession, feature_tables: dict, family: Family, pa
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    return (metrics.hard_auc(scored, ["fold"]).select(F.col("fold").cast("int"), F.col("auc").alias("score")))
+    every_fold = spark.createDataFrame([(f,) for f in fold_ids], "fold int")
+    return every_fold.join(metrics.hard_auc(scored, ["fold"]), on="fold", how="left").select(
+        "fold", F.col("auc").alias("score"))
 
 
 def trial_score(spark: SparkSession, feature_tables: dict, family: Family, params: dict,
@@ -95,28 +106,62 @@ def run_trials(spark: SparkSession, feature_tables: dict, family: Family, trials
                seed: int = SEED, parallelism: int = 4, store_base: str | None = None) -> list[tuple]:
     """Score trials concurrently; each trial's Spark jobs run on the cluster.
 
-    Only the fold scores of each trial come back to the driver.  With
-    ``store_base`` every finished trial is stored on its own, so a search
-    that stops part-way resumes with the trials still missing.
+    Trials that drew the same parameters are fitted once and share the score.
+    Only the fold scores come back to the driver.  With ``store_base`` every
+    score is stored on its own, so a search that stops part-way resumes with
+    the parameters still missing.
     """
     def score(params):
-        rows = cross_validate(spark, feature_tables, family, params, seed).collect()
-        scores = [r["score"] for r in rows]
+        scores = [r["score"] for r in cross_validate(spark, feature_tables, family, params, seed).collect()]
         return None if not scores or any(s is None for s in scores) else sum(scores) / len(scores)
 
-    def one(i_params):
-        i, params = i_params
+    def stored_score(key_params):
+        key, params = key_params
         if store_base is None:
-            return (family.name, i, models.describe(params), score(params))
-        path = store.build_once(
-            spark, f"{store_base}/family={family.name}/trial={i}",
-            lambda: spark.createDataFrame([(family.name, i, models.describe(params), score(params))],
-                                          TRIAL_SCHEMA).coalesce(1))
-        r = spark.read.parquet(path).first()
-        return (r["family"], int(r["trial"]), dict(r["params"]), r["score"])
+            return key, score(params)
+        path = store.build_once(spark, f"{store_base}/family={family.name}/params={key}",
+                                lambda: spark.createDataFrame([(score(params),)], "score double").coalesce(1))
+        return key, spark.read.parquet(path).first()["score"]
 
+    described = [models.describe(params) for params in trials]
+    keys = [store.digest(d) for d in described]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, enumerate(trials, start=1)))
+        scores = dict(pool.map(stored_score, dict(zip(keys, trials)).items()))
+    return [(family.name, trial, d, scores[k]) for trial, (d, k) in enumerate(zip(described, keys), start=1)]
+
+
+def learning_search(spark: SparkSession, feature_tables: dict, family: Family,
+                    draw: Callable[[list[tuple[dict, float | None]], random.Random], dict],
+                    n_trials: int = N_TRIALS, first: int = 10, seed: int = SEED) -> DataFrame:
+    """Trial table of any model family and parameter generator, each draw seeing earlier scores.
+
+    ``draw(history, rng)`` returns the next parameters; ``history`` holds (params, score) of the trials
+    so far.  The ``first`` trials get an empty history, so they are scored together.
+    """
+    def drawn(trial, history):
+        return draw(history, random.Random(f"{seed}/{trial}"))
+
+    opening = [drawn(t, []) for t in range(1, min(first, n_trials) + 1)]
+    rows = run_trials(spark, feature_tables, family, opening, seed)
+    history = [(params, row[3]) for params, row in zip(opening, rows)]
+    for trial in range(len(rows) + 1, n_trials + 1):
+        params = drawn(trial, history)
+        (_, _, described, score), = run_trials(spark, feature_tables, family, [params], seed)
+        rows.append((family.name, trial, described, score))
+        history.append((params, score))
+    return spark.createDataFrame(rows, TRIAL_SCHEMA)
+
+
+def encoder_ablation(spark: SparkSession, feature_tables: dict, family: str = DEFAULT_FAMILY,
+                     params: dict = DEFAULT_PARAMS, seed: int = SEED) -> DataFrame:
+    """(dropped, score): cross-validated score with all features and without each encoder's pair."""
+    left_out = {"none": ()} | {name: (spec.count_col, spec.mean_col) for name, spec in
+                               (("user", USER), ("question", QUESTION), ("tag_group", TAG_GROUP))}
+    scores = []
+    for dropped, pair in left_out.items():
+        kept = MLlibFamily(family, [c for c in models.FEATURES if c not in pair])
+        scores.append(cross_validate(spark, feature_tables, kept, params, seed).withColumn("dropped", F.lit(dropped)))
+    return metrics.mean_score(reduce(DataFrame.unionByName, scores), ["dropped"])
 
 
 def model_search(spark: SparkSession, log: DataFrame, windows: DataFrame, groups: DataFrame,
@@ -136,7 +181,7 @@ def model_search(spark: SparkSession, log: DataFrame, windows: DataFrame, groups
         for fam in families:
             trials = models.draw_trials(fam, n_trials, seed)
             rows += run_trials(spark, feature_tables, MLlibFamily(fam), trials, seed, parallelism,
-                               store_base=f"{base}/by_trial")
+                               store_base=f"{base}/by_params")
         return spark.createDataFrame(rows, TRIAL_SCHEMA)
 
     trials = store.read_once(spark, f"{base}/trials", build)
@@ -152,10 +197,6 @@ def best_model_refit(spark: SparkSession, log: DataFrame, windows: DataFrame, gr
     History is every distinct labelled question row from the first training
     day to the end of the last validation window.  Returns (family, trial, rows).
     """
-    from answerwise.operators import encoders
-    from answerwise.plans.features import content_tag_state, feature_union, tag_group_stats
-    from answerwise.sources.interactions import question_events
-
     best = (trials.where(F.col("score").isNotNull())
             .orderBy(F.desc("score"), F.asc("family"), F.asc("trial")).limit(1).collect())
     if not best:
@@ -168,14 +209,7 @@ def best_model_refit(spark: SparkSession, log: DataFrame, windows: DataFrame, gr
     history = history.where(F.col("answered_correctly").isin(0, 1)).persist()
     n_rows = history.count()
     typed = _typed_params(family, params)
-    feats = feature_union(history, history, groups.select("content_id", "tag_group"))
-    train = feats.select("row_id", F.col("answered_correctly").alias("label"), *models.FEATURES)
-    fitted = models.fit(train, family, typed, seed)
-    fitted.save(f"{out_base}/model")
-    groups.write.mode("errorifexists").parquet(f"{out_base}/tag_groups")
-    encoders.fit_state(history, encoders.USER).write.parquet(f"{out_base}/user_state")
-    encoders.fit_state(history, encoders.QUESTION).write.parquet(f"{out_base}/question_state")
-    content_tag_state(groups, tag_group_stats(history, groups)).write.parquet(f"{out_base}/tag_group_state")
+    scoring.save_refit(spark, history, groups.select("content_id", "tag_group"), family, typed, out_base, seed)
     chosen = spark.createDataFrame([(family, trial, models.describe(typed), n_rows)],
                                    "family string, trial int, params map<string,string>, rows bigint")
     chosen.write.parquet(f"{out_base}/chosen")
@@ -243,6 +277,13 @@ def model_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trials
 
 
+def logistic_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole search of the logistic family alone, whose space holds five parameter sets."""
+    log, windows, groups = _inputs(spark, tables_dir)
+    trials, _ = model_search(spark, log, windows, groups, families=("logistic_regression",))
+    return trials
+
+
 def best_trial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, windows, groups = _inputs(spark, tables_dir)
     _, best = model_search(spark, log, windows, groups)

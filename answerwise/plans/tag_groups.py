@@ -68,7 +68,7 @@ def labels_to_points(points: DataFrame, labels: DataFrame, ks: list[int]) -> Dat
 
 
 def _ks_of(labels: DataFrame) -> list[int]:
-    return sorted(int(r["k"]) for r in labels.select("k").distinct().limit(1000).collect())
+    return sorted(int(r["k"]) for r in labels.select("k").distinct().collect())
 
 
 def inertia_for_labels(enc: TagEncoding, labels: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from answerwise import plans
 from answerwise.operators import encoders
 from answerwise.operators.running import running_totals
-from answerwise.plans import features, fold_jobs, state_merge
+from answerwise.plans import features, fold_jobs, learning, state_merge
 from conftest import data_dir
 from oracle import assert_matches, sql_of
 
@@ -18,6 +18,10 @@ JOBS = {
     "uncatalogued_content": features.uncatalogued_content_job,
     "prior_user_features": features.prior_user_features_job,
     "prior_question_features": features.prior_question_features_job,
+    "question_difficulty_drift": learning.question_difficulty_drift_job,
+    "lecture_effect": learning.lecture_effect_job,
+    "question_discrimination": learning.question_discrimination_job,
+    "heavy_account_share": learning.heavy_account_share_job,
     "fold_summary": fold_jobs.fold_summary_job,
     "balanced_class_weights": fold_jobs.balanced_class_weights_job,
     "positive_class_weights": fold_jobs.positive_class_weights_job,

@@ -1,7 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from answerwise.plans import fold_jobs, search
+from answerwise.operators import metrics
+from answerwise.operators.trial_draws import NearBest, Span
+from answerwise.plans import fold_jobs, scoring, search
 from answerwise.sources import catalogue, tables
 from conftest import data_dir
 
@@ -52,3 +56,84 @@ def test_small_search_and_refit(spark, fresh_workspace):
     r = out.first()
     assert r.family == "logistic_regression" and r.rows > 0
     assert spark.read.parquet(f"{fresh_workspace}/refit/user_state").count() > 0
+
+
+class Threshold:
+    """Predicts 1 above a threshold on the learner's success rate; counts its fits."""
+    name = "threshold"
+
+    def __init__(self):
+        self.fits = 0
+
+    def fit(self, train, params, seed):
+        self.fits += 1
+        threshold = params["threshold"]
+
+        class Fitted:
+            def predict(self, rows):
+                return rows.select("row_id", (F.col("user_mean") > threshold).cast("int").alias("prediction"))
+        return Fitted()
+
+
+def _small_folds(spark, base):
+    """Feature tables made up for the test: fold 2 has no labelled validation row."""
+    out = {}
+    for fold in (1, 2):
+        for split in ("train", "valid"):
+            unknown = fold == 2 and split == "valid"
+            rows = [(fold, split, i, None if unknown else i % 2, 3, 0.3 + 0.4 * (i % 2), 1, 0.5, 1, 0.5) for i in range(6)]
+            path = f"{base}/made-up/fold={fold}-{split}"
+            spark.createDataFrame(rows, "fold int, split string, row_id long, label int, user_count long, user_mean double, "
+                                        "question_count long, question_mean double, question_tag_count long, "
+                                        "question_tag_mean double").write.parquet(path)
+            out[fold, split] = path
+    return out
+
+
+def test_fold_without_scored_rows_has_a_null_score(spark, fresh_workspace):
+    folds_ = _small_folds(spark, fresh_workspace)
+    scores = search.cross_validate(spark, folds_, Threshold(), {"threshold": 0.5})
+    assert sorted(scores.collect()) == [(1, 1.0), (2, None)]
+    assert metrics.mean_score(scores.withColumn("g", F.lit(1)), ["g"]).first().score is None
+
+
+def test_equal_draws_are_fitted_once(spark, fresh_workspace):
+    folds_ = {k: v for k, v in _small_folds(spark, fresh_workspace).items() if k[0] == 1}
+    family = Threshold()
+    rows = search.run_trials(spark, folds_, family, [{"threshold": 0.5}, {"threshold": 0.9}, {"threshold": 0.5}],
+                             parallelism=1)
+    assert family.fits == 2
+    assert [(r[1], r[3]) for r in rows] == [(1, 1.0), (2, 0.5), (3, 1.0)]
+
+
+def test_search_learns_from_earlier_trials(spark, fresh_workspace):
+    folds_ = {k: v for k, v in _small_folds(spark, fresh_workspace).items() if k[0] == 1}
+    seen = []
+
+    def draw(history, rng):
+        seen.append(len(history))
+        return {"threshold": rng.random()}
+
+    trials = search.learning_search(spark, folds_, Threshold(), draw, n_trials=4, first=2).collect()
+    assert [r.trial for r in trials] == [1, 2, 3, 4] and seen == [0, 0, 2, 3]
+
+
+def test_draws_stay_in_range_and_near_the_best():
+    draw = NearBest({"x": Span(1.0, 1000.0, log=True)}, best=1, step=0.1)
+    history = [({"x": 10.0}, 0.9), ({"x": 900.0}, 0.1), ({"x": 1.0}, None)]
+    near = [draw(history, random.Random(i))["x"] for i in range(50)]
+    assert all(1.0 <= x <= 1000.0 for x in near) and max(near) < 100.0
+    assert draw([], random.Random(1)) == draw([], random.Random(1))
+
+
+def test_reloaded_refit_scores_new_rows(spark, fresh_workspace):
+    log, _, groups = _inputs(spark)
+    rows = log.dropDuplicates(["row_id"]).where("answered_correctly in (0, 1)")
+    path = f"{fresh_workspace}/refit"
+    scoring.save_refit(spark, rows, groups, "logistic_regression", {"c": 1.0}, path)
+    new = spark.createDataFrame([(1, None, None), (2, -5, -5)], "row_id long, user_id long, content_id long")
+    got = scoring.load_refit(spark, path).score(new.unionByName(rows.select(*new.columns).where("row_id > 2"))).collect()
+    assert len(got) == rows.where("row_id > 2").count() + 2
+    by_id = {r.row_id: r for r in got}
+    assert by_id[1].probability == by_id[2].probability                # both get the defaults of unseen keys
+    assert all(r.prediction == int(r.probability > 0.5) for r in got)
