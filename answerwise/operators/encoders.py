@@ -64,8 +64,9 @@ def apply_state(rows: DataFrame, state: DataFrame, spec: EncoderSpec) -> DataFra
     """
     keys = list(spec.keys)
     slim = state.select(*keys, spec.count_col, spec.mean_col)
-    joined = (salted_left_join(rows, slim, keys, spec.count_col) if "row_id" in rows.columns
-              else rows.join(slim, on=keys, how="left"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt_from = ["row_id"] if "row_id" in rows.columns else hashable
+    joined = salted_left_join(rows, slim, keys, spec.count_col, salt_from)
     return (joined
             .withColumn(spec.count_col, count_or_default(spec.count_col))
             .withColumn(spec.mean_col, mean_or_default(spec.mean_col)))

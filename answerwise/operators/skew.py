@@ -32,17 +32,18 @@ class KeyedLookup:
     hot_keys: DataFrame | None
     salts: int = SALTS
 
-    def join(self, rows: DataFrame, salt_from: str = "row_id") -> DataFrame:
+    def join(self, rows: DataFrame, salt_from: str | list[str] = "row_id") -> DataFrame:
         keys = self.keys
         if self.hot_keys is None:
             return rows.join(self.state, on=keys, how="left")
+        salts_of = [salt_from] if isinstance(salt_from, str) else salt_from
         hot_b = F.broadcast(self.hot_keys)
         null_key = F.lit(False)
         for k in keys:
             null_key = null_key | F.col(k).isNull()
         salted_rows = (rows.join(hot_b, on=keys, how="left")
                        .withColumn("_salt", F.when(F.col("_hot") | null_key,
-                                                   F.pmod(F.xxhash64(salt_from), F.lit(self.salts)))
+                                                   F.pmod(F.xxhash64(*salts_of), F.lit(self.salts)))
                                    .otherwise(F.lit(0)).cast("int"))
                        .drop("_hot"))
         salted_state = (self.state.join(hot_b, on=keys, how="left")
@@ -74,7 +75,7 @@ def prepare_lookup(state: DataFrame, keys: list[str], weight: str, hot_share: fl
 
 
 def salted_left_join(rows: DataFrame, state: DataFrame, keys: list[str], weight: str,
-                     salt_from: str = "row_id", hot_share: float = HOT_SHARE,
+                     salt_from: str | list[str] = "row_id", hot_share: float = HOT_SHARE,
                      salts: int = SALTS) -> DataFrame:
     """``rows`` left-joined to ``state`` on ``keys``, hot keys salted."""
     return prepare_lookup(state, keys, weight, hot_share, salts).join(rows, salt_from)
@@ -89,7 +90,7 @@ def hot_keys_of(rows: DataFrame, keys: list[str], hot_share: float = HOT_SHARE)
             .select(*keys, F.lit(True).alias("_hot")))
 
 
-def balanced_left_join(rows: DataFrame, state: DataFrame, keys: list[str], salt_from: str = "row_id",
+def balanced_left_join(rows: DataFrame, state: DataFrame, keys: list[str], salt_from: str | list[str] = "row_id",
                        counted: DataFrame | None = None, hot_share: float = HOT_SHARE,
                        salts: int = SALTS) -> DataFrame:
     """``rows`` left-joined to ``state``, salting the keys that are hot among the rows themselves.

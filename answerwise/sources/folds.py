@@ -45,11 +45,11 @@ class FoldWindow:
         return (F.col(ts) >= F.lit(self.train_from)) & (F.col(ts) < F.lit(self.valid_until))
 
 
-def read_windows(windows: DataFrame) -> list[FoldWindow]:
-    """Fold windows in fold order; refuses a table that is not a small fold list."""
-    rows = windows.orderBy("fold").limit(MAX_FOLDS + 1).collect()
-    if len(rows) > MAX_FOLDS:
-        raise ValueError(f"more than {MAX_FOLDS} fold windows")
+def read_windows(windows: DataFrame, max_folds: int = MAX_FOLDS) -> list[FoldWindow]:
+    """Fold windows in fold order; refuses a table of more than ``max_folds``, which is no fold list."""
+    rows = windows.orderBy("fold").limit(max_folds + 1).collect()
+    if len(rows) > max_folds:
+        raise ValueError(f"more than {max_folds} fold windows")
     folds = [FoldWindow(int(r["fold"]), r["train_from"], r["valid_from"], r["valid_until"])
              for r in rows]
     if len({f.fold for f in folds}) != len(folds):
@@ -68,15 +68,15 @@ def fold_window(folds: list[FoldWindow], fold: int) -> FoldWindow:
     raise KeyError(f"no fold {fold}")
 
 
-def assign_folds(events: DataFrame, windows: DataFrame) -> DataFrame:
+def assign_folds(events: DataFrame, windows: DataFrame, max_folds: int = MAX_FOLDS) -> DataFrame:
     """Every (fold, event) pair whose event lies in the fold's span, with its split.
 
     The windows table is small and its size is checked, so it is broadcast and
     the range condition runs map-side: no shuffle of the events.
     """
     n = windows.count()
-    if n > MAX_FOLDS:
-        raise ValueError(f"more than {MAX_FOLDS} fold windows")
+    if n > max_folds:
+        raise ValueError(f"more than {max_folds} fold windows")
     w = F.broadcast(windows.select("fold", "train_from", "valid_from", "valid_until"))
     joined = events.join(w, (events["ts"] >= w["train_from"]) & (events["ts"] < w["valid_until"]))
     return joined.withColumn(
