@@ -3,8 +3,9 @@
 The filter stores no n-grams.  A count is quantised to a level on a log scale,
 and an n-gram of level q is entered q times, once for each level up to q.  To
 read a count back, the levels are probed from 1 on until one is missing.  That
-takes a few bits for each level, so the counts of a large corpus fit in every
-worker, at the price of a few percent of unseen n-grams read as rare ones.
+takes a few bits for each level, at the price of a few percent of unseen n-grams
+read as rare ones.  The filter grows with the corpus.  Workers hold one part of it
+at a time and look up the n-grams of many texts in each.
 
 The probability of a word mixes its share after the word before it with its
 share in the corpus.  Beside the model's score stands a base score from exact
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ BASE = 1.5
 #: Bytes in a segment of the filter; all probes for an n-gram fall in one segment.
 SEGMENT = 1 << 15
 BITS_PER_ENTRY, PROBES = 10, 5
-#: Largest filter.  When all word pairs seen twice or more need a larger one, the rarest levels of
-#: pairs stay out and such pairs count as unseen; single words always go in.
-MAX_BYTES = 256 << 20
+#: Largest part of the filter that a worker holds at a time.
+PART_BYTES = 256 << 20
+#: Tokens whose n-grams are looked up together when the filter has several parts, so that each part
+#: is loaded once for many texts.
+TOKENS_HELD = 1 << 22
 #: Words whose exact counts every worker holds (16 bytes each); the others are joined.
 COMMON_WORDS = 1 << 20
 #: Weight of the word before in a probability.
@@ -78,20 +82,37 @@ def level(n: Column) -> Column:
 class CountFilter:
     """Quantised counts by n-gram hash."""
 
-    bits: np.ndarray                                  # one row of bytes per segment
+    parts: list[Broadcast]                            # one row of bytes per segment, ``size`` rows in each part
+    size: int
+    segments: int
     values: np.ndarray                                # mean count of each level, 0 first
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         found = np.zeros(len(grams), np.int32)
-        left = np.arange(len(grams))
-        for q in range(1, len(self.values)):
-            left = left[_probe(self.bits, grams[left], q)]
+        rows = segment(grams, self.segments).astype(np.int64)
+        for k, part in enumerate(self.parts):
+            left = np.flatnonzero(rows // self.size == k) if len(self.parts) > 1 else np.arange(len(grams))
             if not len(left):
-                break
-            found[left] = q
+                continue
+            bits = _loaded(part) if len(self.parts) > 1 else part.value
+            for q in range(1, len(self.values)):
+                left = left[_probe(bits, rows[left] - k * self.size, grams[left], q)]
+                if not len(left):
+                    break
+                found[left] = q
+            del bits
         return self.values[found]
 
 
+def _loaded(part: Broadcast) -> np.ndarray:
+    """The value of a broadcast, which does not stay in memory as ``part.value`` would.
+
+    With encrypted broadcasts Spark has loaded the value before.
+    """
+    path = getattr(part, "_path", None)
+    return part.value if path is None else part.load_from_path(path)
+
+
 def segment(grams: np.ndarray, segments: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
 
@@ -104,9 +125,9 @@ def _places(grams: np.ndarray, q: int) -> Iterator[np.ndarray]:
         yield ((h + np.uint64(k) * step) & np.uint64(SEGMENT * 8 - 1)).astype(np.int64)
 
 
-def _probe(bits: np.ndarray, grams: np.ndarray, q: int) -> np.ndarray:
-    """Which n-grams reach level ``q``."""
-    rows = segment(grams, len(bits)).astype(np.int64) * SEGMENT
+def _probe(bits: np.ndarray, rows: np.ndarray, grams: np.ndarray, q: int) -> np.ndarray:
+    """Which n-grams reach level ``q``; ``rows`` has the segment of each."""
+    rows = rows * SEGMENT
     flat, inside = bits.reshape(-1), np.arange(len(grams))
     for place in _places(grams, q):
         at = place[inside]
@@ -116,15 +137,13 @@ def _probe(bits: np.ndarray, grams: np.ndarray, q: int) -> np.ndarray:
     return hit
 
 
-def build_filter(counts: DataFrame, max_bytes: int = MAX_BYTES) -> CountFilter:
+def build_filter(counts: DataFrame, part_bytes: int = PART_BYTES) -> CountFilter:
     """Enter all single tokens and the pairs seen twice or more."""
     levels = counts.where("size = 1 OR n > 1").select("size", "gram", level(F.col("n")).alias("q"))
-    sizes = {(r["size"], r["q"]): r["n"] for r in levels.groupBy("size", "q").agg(F.count("*").alias("n")).collect()}
-    top, least = max([q for _, q in sizes], default=0), 0
-    need = lambda: sum(q * n for (size, q), n in sizes.items() if size == 1 or q >= least) * BITS_PER_ENTRY // 8
-    while need() > max_bytes and least <= top:
-        least += 1
-    segments = need() // SEGMENT + 1
+    sizes = {r["q"]: r["n"] for r in levels.groupBy("q").agg(F.count("*").alias("n")).collect()}
+    top = max(sizes, default=0)
+    segments = sum(q * n for q, n in sizes.items()) * BITS_PER_ENTRY // 8 // SEGMENT + 1
+    size = min(max(part_bytes // SEGMENT, 1), segments)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
@@ -145,14 +164,19 @@ def build_filter(counts: DataFrame, max_bytes: int = MAX_BYTES) -> CountFilter:
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), pa.array([part.tobytes()], pa.binary())],
                                              ["part", "bits"])
 
-    bits = np.zeros((segments, SEGMENT), np.uint8)
     # the same segment as segment(), for the shuffle
     part = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * segments, 32)
-    entered = levels.where((F.col("size") == 1) | (F.col("q") >= least)).select("gram", "q", part.alias("part"))
-    for row in entered.repartition("part").select("gram", "q").mapInArrow(fill, "part long, bits binary").toLocalIterator():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    # by range, so that each part of the filter is read from few files
+    filled = stored(levels.select("gram", "q", part.alias("part")).repartitionByRange("part").select("gram", "q")
+                    .mapInArrow(fill, "part long, bits binary"))
+    parts = []
+    for first in range(0, segments, size):
+        bits = np.zeros((min(size, segments - first), SEGMENT), np.uint8)
+        for row in filled.where(F.col("part").between(first, first + len(bits) - 1)).toLocalIterator():
+            bits[row["part"] - first] = np.frombuffer(row["bits"], np.uint8)
+        parts.append(counts.sparkSession.sparkContext.broadcast(bits))
     edge = [math.ceil(BASE ** q - 1e-9) for q in range(top + 1)]
-    return CountFilter(bits, np.array([0.0, *((a + b - 1) / 2 for a, b in zip(edge, edge[1:]))]))
+    return CountFilter(parts, size, segments, np.array([0.0, *((a + b - 1) / 2 for a, b in zip(edge, edge[1:]))]))
 
 
 def common_counts(words: DataFrame, most: int = COMMON_WORDS) -> tuple[int, np.ndarray, np.ndarray]:
@@ -171,8 +195,24 @@ def common_counts(words: DataFrame, most: int = COMMON_WORDS) -> tuple[int, np.n
     return least, grams[order], n[order]
 
 
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
+    """Runs of texts in groups of at least ``size`` tokens: rows, tokens, boundaries, distinct tokens and their places."""
+    group, held = [], 0
+    for batch in batches:
+        for first, end, data, bounds in text_chunks(batch["text"]):
+            grams, bounds = tokens(data, bounds)
+            group.append((batch.select(["doc_id", "held_out"]).slice(first, end - first), grams, bounds,
+                          *np.unique(grams, return_inverse=True)))
+            held += len(grams)
+            if held >= size:
+                yield group
+                group, held = [], 0
+    if group:
+        yield group
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                max_bytes: int = MAX_BYTES, common_words: int = COMMON_WORDS, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
+                part_bytes: int = PART_BYTES, common_words: int = COMMON_WORDS, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
     """Learn from the documents for which ``training`` holds, then score all.
 
     Words are lower-cased (A-Z) and split at ASCII white space; an end follows each text.  Columns:
@@ -189,28 +229,29 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     log_all = math.log10(total + distinct + 1)
     _, common, common_n = common_counts(words, common_words)
-    shared = spark.sparkContext.broadcast((build_filter(counts, max_bytes), common, np.log10(common_n + 1.0)))
+    model = build_filter(counts, part_bytes)
+    shared = spark.sparkContext.broadcast((common, np.log10(common_n + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, logs = shared.value
-        for batch in batches:
-            for first, end, data, bounds in text_chunks(batch["text"]):
-                grams, bounds = tokens(data, bounds)
-                unique, inverse = np.unique(grams, return_inverse=True)
+        known, logs = shared.value
+        for group in _groups(batches, TOKENS_HELD if len(model.parts) > 1 else 1):
+            asked = [np.array([END], np.uint64)]
+            for _, grams, _, unique, _ in group:
+                asked += [unique, _pairs(grams)]
+            (end_n,), *found = np.split(model.counts(np.concatenate(asked)), np.cumsum([len(x) for x in asked])[:-1])
+            for (batch, grams, bounds, unique, inverse), n, pair_n in zip(group, found[::2], found[1::2]):
                 at = np.searchsorted(known, unique).clip(max=max(len(known) - 1, 0))
                 held = known[at] == unique if len(known) else np.zeros(len(unique), bool)
                 sums = np.where(held, logs[at], 0.0)[inverse] if len(known) else np.zeros(len(grams))
-                n = model.counts(unique)
                 alone = ((n + 1) / (total + distinct + 1))[inverse]
-                n = n[inverse]
-                before = np.concatenate([model.counts(np.array([END], np.uint64)), n[:-1]])
-                share = np.minimum(model.counts(_pairs(grams)) / np.maximum(before, 1), 1.0)
+                before = np.concatenate([[end_n], n[inverse][:-1]])
+                share = np.minimum(pair_n / np.maximum(before, 1), 1.0)
                 logp = np.log10(np.where(before > 0, pair_weight * share + (1 - pair_weight) * alone, alone))
                 heads, held = bounds[:-1], held[inverse]
                 rare = np.flatnonzero(~held)
                 cuts = np.searchsorted(rare, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][first:end], batch["held_out"][first:end], pa.array(np.diff(bounds)),
+                    [batch["doc_id"], batch["held_out"], pa.array(np.diff(bounds)),
                      pa.array(np.add.reduceat(held.astype(np.int64), heads)), pa.array(np.add.reduceat(sums, heads)),
                      pa.array(np.add.reduceat(logp, heads)),
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(grams[rare].view(np.int64)))],

@@ -92,6 +92,15 @@ def test_scores_match_exact_counts(docs, texts):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_scores_do_not_depend_on_the_parts_of_the_filter(spark):
+    text = " ".join(f"v{k}" for k in np.random.default_rng(5).integers(0, 3000, 60000))
+    docs = spark.createDataFrame([(k, text) for k in range(3)], "doc_id long, text string")
+    whole, parts = (language_model.score_texts(docs, F.col("doc_id") > 0, part_bytes=size).select("score").first()[0]
+                    for size in (language_model.PART_BYTES, language_model.SEGMENT))
+    assert math.isclose(whole, parts, rel_tol=1e-9)
+    assert whole > 60000 * math.log10(0.01)           # the pairs are known: each word follows another in about one of 20 cases
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, "x " * (k % 7), f"s{k % 5}" if k % 5 else None) for k in range(3000)] + [(None, "x y", "s1")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
