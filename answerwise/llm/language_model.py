@@ -138,8 +138,8 @@ def _probe(bits: np.ndarray, rows: np.ndarray, grams: np.ndarray, q: int) -> np.
 
 
 def build_filter(counts: DataFrame, part_bytes: int = PART_BYTES) -> CountFilter:
-    """Enter all single tokens and the pairs seen twice or more."""
-    levels = counts.where("size = 1 OR n > 1").select("size", "gram", level(F.col("n")).alias("q"))
+    """Enter all single tokens and pairs."""
+    levels = counts.select("gram", level(F.col("n")).alias("q"))
     sizes = {r["q"]: r["n"] for r in levels.groupBy("q").agg(F.count("*").alias("n")).collect()}
     top = max(sizes, default=0)
     segments = sum(q * n for q, n in sizes.items()) * BITS_PER_ENTRY // 8 // SEGMENT + 1
@@ -224,7 +224,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     learns = F.coalesce(training, F.lit(True))
-    counts = stored(gram_counts(docs.where(learns).select(F.col(text_col).alias("text"))).where("size = 1 OR n > 1"))
+    counts = stored(gram_counts(docs.where(learns).select(F.col(text_col).alias("text"))))
     words = counts.where("size = 1").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     log_all = math.log10(total + distinct + 1)

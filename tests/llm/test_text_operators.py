@@ -101,6 +101,13 @@ def test_scores_do_not_depend_on_the_parts_of_the_filter(spark):
     assert whole > 60000 * math.log10(0.01)           # the pairs are known: each word follows another in about one of 20 cases
 
 
+def test_pairs_seen_once_count(spark):
+    text = words(6, 200)
+    docs = spark.createDataFrame([(0, " ".join(text)), (1, " ".join(text)), (2, " ".join(text[::-1]))], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert score[0] == score[1] > score[2] + 100
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, "x " * (k % 7), f"s{k % 5}" if k % 5 else None) for k in range(3000)] + [(None, "x y", "s1")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
