@@ -4,7 +4,7 @@ Patterns with fixed checks (:data:`PATTERNS`) find e-mail addresses, IP addresse
 phone numbers.  Two broader generators propose further, overlapping spans: number-like runs and long
 mixed tokens.  Boosted trees judge those by their format and by the text around them; they learn from
 the corpus itself, where fixed checks label the clear cases.  The score above which a candidate is
-redacted is set on held-out candidates for a wanted precision.
+redacted is set on all candidates for a wanted precision.
 
 Everything is a DataFrame expression.  The trees are fitted by MLlib and turned into one SQL
 expression, so scoring a document needs no join.
@@ -42,8 +42,10 @@ NUMBER_CUES = r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|card|visa|acco
 SECRET_CUES = r"(?i)(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)"
 #: Characters of context on the left that a candidate's features see.
 CONTEXT = 32
-#: Candidates that the trees are fitted and calibrated on, at most.
+#: Distinct candidates that the trees are fitted on, about and at most.
 TRAINING_ROWS = 20_000
+#: Steps of a score, so that the scores of all candidates fit in a small table.
+SCORE_STEPS = 1000
 PRECISION = 0.98
 
 
@@ -141,7 +143,8 @@ def scan(rows: DataFrame) -> DataFrame:
     found = found.select("row", "text", F.transform(base, _place).alias("base"),
                          F.concat(*[_spans(k) for k in GENERATORS]).alias("more"))
     more = F.transform("more", lambda c: F.struct(
-        _place(c).alias("span"), _features(c).alias("features"), _label(c).alias("label")))
+        _place(c).alias("span"), _features(c).alias("features"), _label(c).alias("label"),
+        F.xxhash64(c["value"], c["before"], c["after"]).alias("key")))
     return found.select("row", "text", "base", more.alias("candidates"))
 
 
@@ -162,42 +165,55 @@ def _tree(node, features: Column) -> Column:
                    _tree(node.leftChild(), features)).otherwise(_tree(node.rightChild(), features)))
 
 
-def _threshold(scores: list[tuple[float, float]], precision: float) -> float:
-    """Lowest score from which on a share ``precision`` of the labels is 1; infinite if there is none."""
-    scores, right, best = sorted(scores, reverse=True), 0.0, math.inf
-    for k, (score, label) in enumerate(scores, 1):
-        right += label
-        last_of_ties = k == len(scores) or scores[k][0] != score
-        if last_of_ties and right >= precision * k:
+def _threshold(scores: list[tuple[int, float, int]], precision: float) -> float:
+    """Lowest score from which on a share ``precision`` of the labels is 1; infinite if there is none.
+
+    ``scores`` has each score once, with the sum and the number of its labels.
+    """
+    right, seen, best = 0.0, 0, math.inf
+    for score, labels, n in sorted(scores, reverse=True):
+        right, seen = right + labels, seen + n
+        if right >= precision * seen:
             best = score
     return best
 
 
+def _training_sample(candidates: DataFrame, most: int) -> DataFrame:
+    """About ``most`` distinct candidates at most, with equal room for each generator and label.
+
+    They are drawn by hash, so reruns agree.  Copies of a text add nothing.
+    """
+    sizes = candidates.select("kind", "label", "key").distinct().groupBy("kind", "label").count().collect()
+    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30))
+    chosen = [(F.col("kind") == r["kind"]) & (F.col("label") == r["label"])
+              & (draw < int(min(1.0, most / len(sizes) / r["count"]) * (1 << 30))) for r in sizes]
+    return candidates.where(reduce(Column.__or__, chosen, F.lit(False))).distinct()
+
+
 def fit_judge(scanned: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION,
               ) -> Callable[[Column], Column]:
-    """Boosted trees and thresholds from at most ``training_rows`` candidates.
+    """Boosted trees from about ``training_rows`` distinct candidates, thresholds from all candidates.
 
-    Returns a condition on a candidate that is true if it should be redacted.  The candidates are
-    drawn by hash, so reruns agree.  A fifth of them is held out to set each generator's threshold:
-    the lowest score from which on a share ``precision`` of the candidates is labelled 1.  Unless
-    candidates of both labels exist there is nothing to learn, and none is redacted.
+    Returns a condition on a candidate that is true if it should be redacted.  Each generator's
+    threshold is the lowest score from which on a share ``precision`` of its candidates is labelled 1.
+    Unless candidates of both labels exist there is nothing to learn, and none is redacted.
     """
-    drawn = stored(scanned.select(F.explode("candidates").alias("c"))
-                   .select("c.span", "c.features", "c.label", F.xxhash64("c.features", "c.span").alias("draw"))
-                   .orderBy("draw").limit(training_rows))
-    held_out = F.pmod("draw", F.lit(5)) == 0
-    if drawn.where(~held_out).select("label").distinct().count() < 2:
+    candidates = scanned.select(F.explode("candidates").alias("c")).select("c.span.kind", "c.features", "c.label", "c.key")
+    drawn = stored(_training_sample(candidates, training_rows))
+    if drawn.select("label").distinct().count() < 2:
         return lambda c: F.lit(False)
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, labelCol="label", featuresCol="vector").fit(
-        drawn.where(~held_out).select("label", array_to_vector("features").alias("vector")))
+        drawn.select("label", array_to_vector("features").alias("vector")))
     trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
 
     def score(features: Column) -> Column:
-        return reduce(Column.__add__, [F.lit(float(w)) * _tree(root, features) for w, root in trees])
+        total = reduce(Column.__add__, [F.lit(float(w)) * _tree(root, features) for w, root in trees])
+        return F.floor(total * SCORE_STEPS)
 
     scores: dict[str, list] = {kind: [] for kind in GENERATORS}
-    for r in drawn.where(held_out).select("span.kind", score(F.col("features")).alias("score"), "label").collect():
-        scores[r["kind"]].append((r["score"], r["label"]))
+    for r in (candidates.select("kind", score(F.col("features")).alias("score"), "label").groupBy("kind", "score")
+              .agg(F.sum("label").alias("labels"), F.count("*").alias("n")).collect()):
+        scores[r["kind"]].append((r["score"], r["labels"], r["n"]))
     least = {kind: _threshold(x, precision) for kind, x in scores.items()}
     return lambda c: reduce(Column.__or__, [
         (c["span"]["kind"] == kind) & (score(c["features"]) >= least[kind]) for kind in GENERATORS])

@@ -148,6 +148,16 @@ def test_redaction_learns_secrets(spark):
         assert r["text"] == ('set token = "<secret>" for <email>' if r["doc_id"] % 2 else rows[r["doc_id"]][1])
 
 
+def test_rare_secrets_are_redacted_among_many_long_words(spark):
+    # the tokens are made up for the test
+    token = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    rows = [(k, f'set token = "{token(k)}" here' if k % 1000 == 0 else f"the long-word-{'abcde' * (3 + k % 7)}{k} is no secret")
+            for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = personal_data.redact_documents(docs, training_rows=200).where("doc_id % 1000 = 0").collect()
+    assert [r["text"] for r in clean] == ['set token = "<secret>" here'] * 4
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(5).normal(size=(600, 8)).round(1)
     rows = [(k, [float(x) for x in p]) for k, p in enumerate(points)]
