@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from answerwise.llm.storage import stored, table
 from answerwise.llm.words import ALPHANUMERIC, hash_words, text_chunks
@@ -227,15 +228,31 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, ma
     Every stretch that repeats a window of an item is replaced by a line break.  A document of which
     more than ``max_coverage`` of the words are hits goes altogether.  Clean documents, null and empty
     texts stay as they are.  All columns are kept; ``size_col``, where there is one, follows the new text.
+    The hits of all items are found in the original text before anything is cut.
     """
-    kept = docs
-    for number, block in enumerate(_blocks(items, item_id_col, item_text_col, block_words)):
+    columns, held = docs.columns, "benchmark spans"
+    with_spans = StructType([*docs.schema.fields, StructField(held, ArrayType(StructType().add("start", "int").add("end", "int")))])
+    found, blocks = docs, _blocks(items, item_id_col, item_text_col, block_words)
+    block = next(blocks)
+    while True:
+        following = next(blocks, None)
         shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def find(batch: pa.RecordBatch, shared=shared) -> tuple[list[int], list[list[dict[str, int]]]]:
+            sizes, spans, _ = _matches(batch[text_col], shared.value)
+            if held in batch.schema.names:
+                spans = [_merged(x + y) if x and y else x or y for x, y in zip(batch[held].to_pylist(), spans)]
+            return sizes, spans
+
+        def collect(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                spans = pa.array(find(batch)[1], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), spans], [*columns, held])
+
+        def clean(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch[text_col]
-                sizes, spans, _ = _matches(texts, shared.value)
+                sizes, spans = find(batch)
+                batch, texts = batch.select(columns), batch[text_col]
                 covered = [sum(s["end"] - s["start"] for s in x) for x in spans]
                 changed = {k: cut_words(texts[k].as_py(), x) for k, x in enumerate(spans)
                            if x and covered[k] <= max_coverage * sizes[k]}
@@ -251,8 +268,21 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, ma
                     batch = batch.filter(stay)
                 yield batch
 
-        kept = (stored(kept) if number else kept).mapInArrow(clean, docs.schema)
-    return kept
+        if following is None:
+            return found.mapInArrow(clean, docs.schema)
+        found = stored(found.mapInArrow(collect, with_spans))
+        block = following
+
+
+def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Stretches in order, those that touch as one."""
+    out: list[dict[str, int]] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if out and out[-1]["end"] >= span["start"]:
+            out[-1] = {"start": out[-1]["start"], "end": max(out[-1]["end"], span["end"])}
+        else:
+            out.append(span)
+    return out
 
 
 def cut_words(text: str, spans: list[dict[str, int]]) -> str:

@@ -37,8 +37,11 @@ GENERATORS = {
     "secret": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
 }
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
-#: Words that announce personal data or a secret.
-NUMBER_CUES = r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|card|visa|account|iban|ssn|passport)\b"
+#: Words that announce personal data, with no other number between, or a secret.
+NUMBER_CUES = (r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|card|visa|account|iban|ssn|social security|passport)\b"
+               r"[^0-9]{0,16}$")
+#: Dates look like numbers but are none.
+DATE = r"^\(?(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([.-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])"
 SECRET_CUES = r"(?i)(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)"
 #: Characters of context on the left that a candidate's features see.
 CONTEXT = 32
@@ -111,6 +114,7 @@ def _features(c: Column) -> Column:
         c["kind"] == "secret", F.startswith(value, F.lit("+")), value.rlike("^[0-9a-fA-F]+$"), value.rlike("[a-z]{5}"),
         before.rlike(r"[\"'`]$"), before.rlike(r"[:=]\s*[\"'`]?$"), before.rlike(NUMBER_CUES),
         before.rlike(SECRET_CUES), c["after"].rlike(r"^[\"'`]"), value.rlike("[()]"), value.rlike("[/_=]"),
+        value.rlike(DATE),
     ]
     numbers = [F.length(value), digits, letters, F.length(value) - digits - letters, digits / F.length(value),
                F.size(F.array_distinct(F.split(value, "")))]
@@ -118,9 +122,9 @@ def _features(c: Column) -> Column:
 
 
 def _label(c: Column) -> Column:
-    """1 for candidates that fixed checks confirm, else 0."""
+    """1 for candidates that the words before them announce and whose format fits, else 0."""
     value, before = c["value"], c["before"]
-    number = (_valid("card", value) | (value.startswith("+") & _valid("phone", value)))
+    number = before.rlike(NUMBER_CUES) & F.length(_digits(value)).between(7, 19) & ~value.rlike(DATE)
     assigned = before.rlike(SECRET_CUES + r"[\w-]*\s*[:=]\s*[\"'`]?$") & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return F.when(c["kind"] == "secret", assigned).otherwise(number).cast("double")
 
@@ -129,7 +133,7 @@ def scan(rows: DataFrame) -> DataFrame:
     """Find spans in the column ``text``; the other column, ``row``, holds whatever goes along.
 
     Adds ``base`` (spans that passed the fixed checks, by kind and start) and ``candidates`` (further
-    spans with features and label).  A null text has no spans.
+    spans beside these, with features and label).  A null text has no spans.
     """
     patterns = PATTERNS | GENERATORS
     text = F.coalesce("text", F.lit(""))
@@ -142,7 +146,8 @@ def scan(rows: DataFrame) -> DataFrame:
     base = F.concat(*[_confirmed(k) for k in PATTERNS])
     found = found.select("row", "text", F.transform(base, _place).alias("base"),
                          F.concat(*[_spans(k) for k in GENERATORS]).alias("more"))
-    more = F.transform("more", lambda c: F.struct(
+    free = F.filter("more", lambda c: ~F.exists("base", lambda b: _overlaps(b, c)))
+    more = F.transform(free, lambda c: F.struct(
         _place(c).alias("span"), _features(c).alias("features"), _label(c).alias("label"),
         F.xxhash64(c["value"], c["before"], c["after"]).alias("key")))
     return found.select("row", "text", "base", more.alias("candidates"))
@@ -224,10 +229,9 @@ def _overlaps(a: Column, b: Column) -> Column:
 
 
 def judged(scanned: DataFrame, redact: Callable[[Column], Column]) -> DataFrame:
-    """Replace ``candidates`` by ``spans``: the base spans and the chosen candidates beside them."""
+    """Replace ``candidates`` by ``spans``: the base spans and the chosen candidates."""
     chosen = F.transform(F.filter("candidates", redact), lambda c: c["span"])
-    free = F.filter(chosen, lambda c: ~F.exists("base", lambda b: _overlaps(b, c)))
-    return scanned.select("row", "text", "base", F.concat("base", free).alias("spans"))
+    return scanned.select("row", "text", "base", F.concat("base", chosen).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

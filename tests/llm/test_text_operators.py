@@ -158,6 +158,26 @@ def test_rare_secrets_are_redacted_among_many_long_words(spark):
     assert [r["text"] for r in clean] == ['set token = "<secret>" here'] * 4
 
 
+def test_announced_numbers_are_redacted(spark):
+    # the numbers are made up for the test
+    cases = [("phone: {}", "(555) 01{:02}-{:04}"), ("her ssn is {}", "900-{:02}-{:04}"), ("order {} was sent", "77{:02}-{:04}-1"),
+             ("call on {}", "2021-{:02}-{:02}")]
+    rows = [(k, cases[k % 4][0].format(cases[k % 4][1].format(k % 12 + 1, k % 28 + 1)) + " ok") for k in range(400)]
+    clean = personal_data.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in clean:
+        assert r["text"] == (cases[r["doc_id"] % 4][0].format("<number>") + " ok" if r["doc_id"] % 4 < 2 else rows[r["doc_id"]][1])
+
+
+def test_benchmark_removal_does_not_depend_on_blocks(spark):
+    text = words(8, 100)
+    items = spark.createDataFrame([(0, " ".join(text[:30])), (1, " ".join(text[25:60])), (2, " ".join(text[80:95]))], "item_id int, text string")
+    docs = spark.createDataFrame([(0, " ".join(text)), (1, " ".join(text[:40] + words(9, 100))), (2, None), (3, "clean")],
+                                 "doc_id int, text string")
+    whole, blocks = (sorted(map(tuple, decontamination.remove_benchmark(docs, items, block_words=n).collect()))
+                     for n in (1000, 30))
+    assert whole == blocks and [r[0] for r in whole] == [1, 2, 3] and len(whole[0][1].split()) == 100
+
+
 def test_neighbours_match_brute_force(spark):
     points = np.random.default_rng(5).normal(size=(600, 8)).round(1)
     rows = [(k, [float(x) for x in p]) for k, p in enumerate(points)]
