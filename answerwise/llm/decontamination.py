@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from answerwise.llm.storage import stored, table
 from answerwise.llm.words import ALPHANUMERIC, hash_words, text_chunks
@@ -231,7 +230,7 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, ma
     The hits of all items are found in the original text before anything is cut.
     """
     columns, held = docs.columns, "benchmark spans"
-    with_spans = StructType([*docs.schema.fields, StructField(held, ArrayType(StructType().add("start", "int").add("end", "int")))])
+    with_spans = docs.withColumn(held, F.lit(None).cast("array<struct<start: int, end: int>>")).schema
     found, blocks = docs, _blocks(items, item_id_col, item_text_col, block_words)
     block = next(blocks)
     while True:
