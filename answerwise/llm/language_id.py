@@ -6,10 +6,14 @@ the address, and what else is published on the same host.  How far to trust
 each of them is read off the corpus by grouped aggregation: how often texts of a
 language come with a declared code or a suffix, and which languages a host
 publishes.  Hosts with few pages lean on their domain, and domains on the corpus.
+
+A text can also be in none of the known languages.  Its letter triples are then
+rare in all of them, which lowers the probability of whichever comes first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +32,10 @@ BUCKETS = 1 << 16
 EVIDENCE = 200
 #: Pages that a domain's languages weigh as for its hosts, and the corpus's for its domains.
 PRIOR_PAGES = 20
+#: Standard deviations by which a text's average triple may be rarer than a known language's usual one.
+FOREIGN = 1.5
+#: Share of texts expected to be in none of the known languages, before looking at them.
+FOREIGN_SHARE = 0.001
 #: Letters keep their byte, everything else is a gap.
 _LETTERS = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32)
 
@@ -75,9 +83,25 @@ def fit_letters(texts: DataFrame) -> dict[str, np.ndarray]:
     return dict(sorted(model.items()))
 
 
+def _familiar(model: dict[str, np.ndarray]) -> np.ndarray:
+    """Log odds by letter triple that a text is in one of the known languages, whichever it is.
+
+    All languages count alike, so texts of rare or several languages are as familiar as others.
+    """
+    shares = [np.exp(x.astype(np.float64)) for x in model.values()]
+    least = min(x.min() for x in shares)
+    seen = [x - x.min() for x in shares]          # without the smoothing, which outweighs short samples
+    seen = [x / x.sum() for x in seen if x.any()]
+    if not seen:
+        return np.zeros(BUCKETS)
+    logs = np.log(np.mean(seen, axis=0) + least)
+    means = [x @ logs for x in seen]
+    return logs - min(m - FOREIGN * math.sqrt(x @ (logs - m) ** 2) for x, m in zip(seen, means))
+
+
 def _with_likelihoods(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """Replace ``text`` by ``logs``, one log likelihood per language."""
-    shared = rows.sparkSession.sparkContext.broadcast(list(model.values()))
+    """Replace ``text`` by ``logs``, one log likelihood per language, and ``known``, the log odds that it is in any."""
+    shared = rows.sparkSession.sparkContext.broadcast([*model.values(), _familiar(model)])
     keep = [c for c in rows.columns if c != "text"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +116,11 @@ def _with_likelihoods(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFram
                     sums = np.concatenate([[0.0], np.cumsum(table_[triples], dtype=np.float64)])
                     logs[first:end, k] = np.where(used, sums[tails] - sums[heads], 0.0)
                 logs[first:end] *= np.minimum(1.0, EVIDENCE / np.maximum(tails - heads, 1))[:, None]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(list(logs), pa.list_(pa.float64()))],
-                                             [*keep, "logs"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in keep), pa.array(list(logs[:, :-1]), pa.list_(pa.float64())), pa.array(logs[:, -1] - math.log(FOREIGN_SHARE))],
+                [*keep, "logs", "known"])
 
-    schema = rows.select(*keep).withColumn("logs", F.array(F.lit(0.0))).schema
+    schema = rows.select(*keep).withColumn("logs", F.array(F.lit(0.0))).withColumn("known", F.lit(0.0)).schema
     return rows.select(*keep, "text").mapInArrow(judge, schema)
 
 
@@ -120,8 +145,9 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
 
     ``rows`` has ``row`` (whatever goes along), ``text``, and the evidence ``declared``, ``suffix``,
     ``host`` and ``domain``, each of which may be null and then says nothing.  Adds ``language``,
-    ``probability`` and ``text_language`` (by the text alone, null without letters).  Repeated rows
-    stay.  Without a labelled text to learn from, all three are null.
+    ``probability`` and ``text_language`` (by the text alone, null without letters and for texts in
+    none of the languages).  ``language`` is always a known one; for texts in none its probability is
+    near 0.  Repeated rows stay.  Without a labelled text to learn from, all three are null.
     """
     if not model:
         nothing = F.lit(None).cast("string")
@@ -130,7 +156,7 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     names = list(model)
     languages = F.array(*map(F.lit, names))
     judged = _with_likelihoods(rows, model).withColumn(
-        "first", F.when(F.exists("logs", lambda x: x != 0), _argmax(F.col("logs"), languages)))
+        "first", F.when(F.exists("logs", lambda x: x != 0) & (F.col("known") >= 0), _argmax(F.col("logs"), languages)))
     # the evidence is stored without the rows, which are read again for the verdict
     seen = stored(judged.select("first", "declared", "suffix", "host", "domain"))
     every = seen.agg(*[F.count_if(F.col("first") == n) for n in names]).first()
@@ -152,7 +178,7 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
         logs = F.zip_with(logs, F.coalesce(witness, F.array_repeat(F.lit(0.0), len(names))), lambda a, b: a + b)
     fused = fused.withColumn("logs", logs)
     odds = F.aggregate("logs", F.lit(0.0), lambda s, x: s + F.exp(x - F.array_max("logs")))
-    return fused.select("row", _argmax(F.col("logs"), languages).alias("language"), (1 / odds).alias("probability"),
+    return fused.select("row", _argmax(F.col("logs"), languages).alias("language"), (1 / odds / (1 + F.exp(-F.col("known")))).alias("probability"),
                         F.col("first").alias("text_language"))
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from answerwise.llm import decontamination, language_id, mixing, near_duplicates, personal_data
 from answerwise.llm.storage import stored, table
 
+#: Languages of the training mix.
+LANGUAGES = ["de", "en", "es", "fr"]
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language of the corpus."""
-    return language_id.keep_identified(docs)
+    """Drop documents in none of the languages of the training mix."""
+    return language_id.keep_identified(docs, accepted=LANGUAGES)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

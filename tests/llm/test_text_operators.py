@@ -228,6 +228,16 @@ def test_language_keeps_known_texts(spark):
     assert language_id.keep_identified(docs, accepted=["de"]).select("lang").distinct().collect() == [("de",)]
 
 
+def test_texts_in_unknown_languages_go(spark):
+    lines = {"en": "the house and the garden with this that we have seen there", "de": "das haus und der garten mit dieser die wir dort sahen"}
+    rows = [(k, " ".join(np.random.default_rng(k).permutation(lines[c].split())), c) for k in range(200) for c in lines]
+    other = [(900, "wszyscy ludzie rodzą się wolni i równi pod względem swej godności", None), (901, "все люди рождаются свободными", "en"),
+             (902, lines["en"] + " " + lines["de"], None)]
+    docs = spark.createDataFrame(rows + other, "doc_id long, text string, lang string").withColumn("source", F.lit("s"))
+    kept = {r["doc_id"] for r in language_id.keep_identified(docs).collect()}
+    assert kept == {*range(200), 902}
+
+
 def test_licences_are_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"), ("a/b/d.py", "# SPDX\n# Licensed under CC BY-NC 4.0."),
             ("e.py", None), (None, ""), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/x.py", "")]
