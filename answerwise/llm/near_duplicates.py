@@ -188,14 +188,20 @@ def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             nodes, sets = [], []
             for node, grams in zip(batch["node"].to_pylist(), _sets(batch["text"], n)):
-                if len(grams) and node == _node(grams):
-                    nodes.append(node)
+                if len(grams) and node in (None, _node(grams)):
+                    nodes.append(_node(grams))
                     sets.append(grams.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "grams"])
 
     some = docs.select("doc_id", "text", hashed).mapInArrow(choose, docs.select("doc_id", "text").schema)
     found = some.join(wanted, "doc_id").select("node", "text")
-    return (found.mapInArrow(collect, "node long, grams binary").dropDuplicates(["node"])
+    sets = found.mapInArrow(collect, "node long, grams binary")
+    nameless = wanted.where("doc_id IS NULL").select("node")
+    if not nameless.isEmpty():
+        # texts without an id are found by their own node, as a join of all null ids would pair each with each
+        others = docs.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("node"), "text")
+        sets = sets.union(others.mapInArrow(collect, "node long, grams binary").join(nameless, "node", "left_semi"))
+    return (sets.dropDuplicates(["node"])
             .withColumn("size", F.expr("octet_length(grams) div 8")))
 
 

@@ -55,6 +55,12 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_link_others(spark):
+    rows = [(k, " ".join(f"w{j}" for j in range(at, at + 100))) for k, at in ((1, 0), (None, 8), (2, 16), (None, 500))]
+    got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).where("doc_id = 2")
+    assert got.collect() == [(2, 100, 1)]
+
+
 def test_benchmark_hits_match_window_search(spark, docs, texts):
     items = [(1, " ".join(words(2, 400)[50:75])), (2, "One, two"), (3, None), (4, "!"), (2, " ".join(words(1, 120)[:12]))]
     bench = spark.createDataFrame(items, "item_id long, text string")
