@@ -6,9 +6,11 @@ deepest first, each sends its totals to its parent through a priority queue, and
 the parent finds them there when its turn comes.  One pass serves the whole
 tree, and neither the nodes nor the queue have to fit in memory.
 
-Nodes with few conversations lie in subtrees that are small, so these are dealt
-to shards and processed side by side.  The totals of the shards' roots are then
-summed per parent, and the few nodes above them get a pass of their own.
+Nodes with few conversations lie in small subtrees.  Each of these is a shard,
+and all shards are processed side by side.  The totals of the shards' roots are
+summed per parent and enter the next tier, where the shards are the subtrees of
+nodes with more conversations, cut where the first tier begins.  So no shard
+grows with the data, however many conversations share an opening.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import os
 import pickle
 import tempfile
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +31,9 @@ from pyspark.sql import functions as F
 from answerwise.llm.storage import stored
 from answerwise.operators.running import running_totals
 
-#: Nodes with more conversations lie above the shards.
-SHARD_CONVERSATIONS = 4096
+#: A node of tier t has at most the (t + 1)-th power of this many conversations, so a shard has at most this many
+#: nodes at each depth.
+TIER = 256
 #: Messages that a queue holds in memory.
 QUEUE_LIMIT = 1 << 20
 #: Identifiers that are joined to one text before hashing lie in a range of this length.
@@ -61,11 +65,11 @@ class SpillingQueue:
             yield from (pickle.load(file) for _ in range(size))
 
     def take(self, key: tuple) -> Iterator[tuple]:
-        """Remove and return all items that start with ``key``; none may be smaller."""
+        """Remove and return all items that start with ``key``, and drop smaller ones, whose turn has passed."""
         while True:
             spilled = bool(self.runs) and (not self.items or self.runs[0][0] < self.items[0])
             first = self.runs[0][0] if spilled else self.items[0] if self.items else None
-            if first is None or first[:len(key)] != key:
+            if first is None or first[:len(key)] > key:
                 return
             if spilled:
                 _, number, run = self.runs[0]
@@ -76,7 +80,8 @@ class SpillingQueue:
                     heapq.heapreplace(self.runs, (follows, number, run))
             else:
                 heapq.heappop(self.items)
-            yield first
+            if first[:len(key)] == key:
+                yield first
 
 
 def _turn_key(depth: Column, *sums: Column) -> Column:
@@ -112,8 +117,7 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return stored(starts.union(summed.select("conv_id", "depth", node.alias("node"), parent.alias("parent"), "bytes")))
 
 
-NODE = ("node string, parent string, conv_id long, depth long, n_convs long, saved_tokens long, n_children long, "
-        "n_leaves long")
+TOTALS = ("saved_tokens", "n_children", "n_leaves")
 
 
 def _time_forward(limit: int):
@@ -138,9 +142,8 @@ def _time_forward(limit: int):
 
 
 def _with_totals(nodes: DataFrame, limit: int) -> DataFrame:
-    names = [field.split()[0] for field in NODE.split(", ")]
-    return (nodes.sortWithinPartitions(F.desc("depth"), "node").select(names)
-            .mapInArrow(_time_forward(limit), nodes.select(names).schema))
+    rows = nodes.select("node", "parent", "shard", "conv_id", "depth", "n_convs", *TOTALS)
+    return rows.sortWithinPartitions(F.desc("depth"), "node").mapInArrow(_time_forward(limit), rows.schema)
 
 
 def member_digests(ends: DataFrame) -> DataFrame:
@@ -171,7 +174,7 @@ def member_digests(ends: DataFrame) -> DataFrame:
             .mapInArrow(digest, "node string, ends_sha256 string"))
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_conversations: int = SHARD_CONVERSATIONS,
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, tier_size: int = TIER,
                 queue_limit: int = QUEUE_LIMIT) -> tuple[DataFrame, DataFrame]:
     """The trie's nodes, and the node at which each conversation ends.
 
@@ -190,21 +193,32 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
         F.first("parent").alias("parent"), F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"),
         F.count("conv_id").alias("n_convs"), ((F.count("conv_id") - 1) * F.first("bytes")).alias("saved_tokens"))
         .withColumns({"n_children": F.lit(0).cast("long"), "n_leaves": F.lit(0).cast("long")}))
-    upper = F.col("n_convs") > shard_conversations
-
-    # a shard is named after its root, the first node on a conversation's way down that has few members
-    above = nodes.where(upper).select("node", F.lit(True).alias("upper"))
-    shards = (prefixes.join(above, "node", "left").where("upper is null")
-              .groupBy("conv_id").agg(F.min_by("node", "depth").alias("shard")))
-    low = stored(_with_totals(nodes.where(~upper).join(shards, "conv_id").repartition("shard"), queue_limit))
-    sent = low.join(above.select(F.col("node").alias("parent")), "parent").groupBy(F.col("parent").alias("node")).agg(
-        F.count("node").alias("children"), F.sum("n_leaves").alias("leaves"), F.sum("saved_tokens").alias("saved"))
-    summed = {to: F.col(to) + F.coalesce(F.col(more), F.lit(0)) for to, more in
-              (("n_children", "children"), ("n_leaves", "leaves"), ("saved_tokens", "saved"))}
-    high = _with_totals(nodes.where(upper).join(sent, "node", "left").withColumns(summed).repartition(1), queue_limit)
+    most = nodes.agg(F.max("n_convs")).first()[0] or 0
+    tier, tiers = F.lit(0), 1
+    while tier_size ** tiers < most:
+        tier, tiers = tier + (F.col("n_convs") > tier_size ** tiers).cast("int"), tiers + 1
+
+    # a shard is named after its root, the first node of its tier on a conversation's way down
+    tiered = nodes.withColumn("tier", tier)
+    raised = tiered.where("tier > 0").select("node", "tier")
+    shards = (prefixes.join(raised, "node", "left").groupBy("conv_id", F.coalesce("tier", F.lit(0)).alias("tier"))
+              .agg(F.min_by("node", "depth").alias("shard")))
+    tiered = stored(tiered.join(shards, ["conv_id", "tier"]))
+    done, sent = [], None
+    for level in range(tiers):
+        rows = tiered.where(F.col("tier") == level)
+        if sent is not None:
+            sums = sent.groupBy("node").agg(*[F.sum(c).alias(f"sent_{c}") for c in TOTALS])
+            rows = rows.join(sums, "node", "left").withColumns(
+                {c: F.col(c) + F.coalesce(f"sent_{c}", F.lit(0)) for c in TOTALS})
+        done.append(stored(_with_totals(rows.repartition("shard"), queue_limit)))
+        roots = (done[-1].where("node = shard and parent is not null").groupBy(F.col("parent").alias("node"))
+                 .agg(F.sum("saved_tokens").alias("saved_tokens"), F.count("node").alias("n_children"),
+                      F.sum("n_leaves").alias("n_leaves")))
+        sent = roots if sent is None else sent.union(roots)
 
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    trie = low.union(stored(high)).join(parents, "parent", "left").select(
+    trie = reduce(DataFrame.union, done).join(parents, "parent", "left").select(
         "node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
     return trie, prefixes.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
 

@@ -26,7 +26,7 @@ def plain_trie(conversations):
     return sorted(rows, key=str)
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_conversations": 3, "queue_limit": 4}])
+@pytest.mark.parametrize("limits", [{}, {"tier_size": 3, "queue_limit": 4}])
 def test_trie_matches_plain_python(spark, limits):
     # made-up turns: a common opening, exact copies, one long conversation, and null or empty values
     draw = random.Random(4)
