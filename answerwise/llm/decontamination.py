@@ -13,14 +13,14 @@ window walk the automaton.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerwise.llm.storage import stored, table
+from answerwise.llm.storage import shared, stored, table
 from answerwise.llm.words import ALPHANUMERIC, hash_words, text_chunks
 
 #: A word as it stands in the text, before lower-casing.
@@ -183,6 +183,45 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, block_words: int) -> I
     yield block
 
 
+def _scan(rows: DataFrame, items: DataFrame, finish: Callable[..., pa.RecordBatch], schema: object, window: int,
+          text_col: str, item_id_col: str, item_text_col: str, block_words: int) -> DataFrame:
+    """Find all items in every text, then turn each batch of rows into a result.
+
+    ``finish`` gets the batch and, for each of its rows, the number of words, the hit stretches and the names of
+    the items.  Items are taken in blocks; hits of earlier blocks travel with their row, so the result doesn't
+    depend on the blocks.  Each further block costs one more pass over the texts.
+    """
+    columns, hits = rows.columns, "benchmark hits"
+    kind = pa.struct([("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                      ("items", pa.list_(pa.string()))])
+    with_hits = rows.withColumn(hits, F.lit(None).cast(
+        "struct<spans: array<struct<start: int, end: int>>, items: array<string>>")).schema
+    blocks = _blocks(items, item_id_col, item_text_col, block_words)
+    block = next(blocks)
+    while True:
+        following = next(blocks, None)
+        automaton = shared(rows.sparkSession, ItemAutomaton(block, window))
+
+        def find(batches: Iterator[pa.RecordBatch], automaton=automaton, last=following is None) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sizes, spans, names = _matches(batch[text_col], automaton.value)
+                if hits in batch.schema.names:
+                    earlier = batch[hits].to_pylist()
+                    spans = [_merged(e["spans"] + new) for e, new in zip(earlier, spans)]
+                    names = [sorted({*e["items"], *new}) for e, new in zip(earlier, names)]
+                batch = batch.select(columns)
+                if last:
+                    yield finish(batch, sizes, spans, names)
+                else:
+                    found = pa.array([{"spans": x, "items": y} for x, y in zip(spans, names)], kind)
+                    yield pa.RecordBatch.from_arrays([*batch.columns, found], [*columns, hits])
+
+        if following is None:
+            return rows.mapInArrow(find, schema)
+        rows = stored(rows.mapInArrow(find, with_hits))
+        block = following
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                    text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
                    block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -192,31 +231,20 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_c
     one row per document: ``doc_id``, ``n_words``, ``spans`` (hit stretches as word numbers, end
     exclusive, merged and in order) and ``items`` (ids of the items with an occurring window, sorted
     as strings).  Null and empty texts have no words and no hits.  Items without words are never found;
-    the words of an item with a null id count as hits but add nothing to ``items``.  Other columns are
-    not read.
+    the words of an item with a null id count as hits but add nothing to ``items``.  Rows that share an
+    id are texts of their own.  Other columns are not read.
     """
-    spark = docs.sparkSession
     schema = "doc_id {}, n_words long, spans array<struct<start: int, end: int>>, items array<string>"
     base = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = schema.format(base.schema["doc_id"].dataType.simpleString())
-    result = None
-    for block in _blocks(items, item_id_col, item_text_col, block_words):
-        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes, spans, held = _matches(batch["text"], shared.value)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(sizes, pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                     pa.array(held, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
-
-        hits = base.mapInArrow(find, schema)
-        if result is None:
-            result = hits
-        else:
-            result = _joined(stored(result), stored(hits.where(F.size("items") > 0)))
-    return result
+    def report(batch: pa.RecordBatch, sizes: list, spans: list, names: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(sizes, pa.int64()),
+             pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+             pa.array(names, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+
+    return _scan(base, items, report, schema.format(base.schema["doc_id"].dataType.simpleString()), window, "text",
+                 item_id_col, item_text_col, block_words)
 
 
 def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = 0.5,
@@ -229,48 +257,23 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, ma
     texts stay as they are.  All columns are kept; ``size_col``, where there is one, follows the new text.
     The hits of all items are found in the original text before anything is cut.
     """
-    columns, held = docs.columns, "benchmark spans"
-    with_spans = docs.withColumn(held, F.lit(None).cast("array<struct<start: int, end: int>>")).schema
-    found, blocks = docs, _blocks(items, item_id_col, item_text_col, block_words)
-    block = next(blocks)
-    while True:
-        following = next(blocks, None)
-        shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
-
-        def find(batch: pa.RecordBatch, shared=shared) -> tuple[list[int], list[list[dict[str, int]]]]:
-            sizes, spans, _ = _matches(batch[text_col], shared.value)
-            if held in batch.schema.names:
-                spans = [_merged(x + y) if x and y else x or y for x, y in zip(batch[held].to_pylist(), spans)]
-            return sizes, spans
-
-        def collect(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                spans = pa.array(find(batch)[1], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), spans], [*columns, held])
-
-        def clean(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes, spans = find(batch)
-                batch, texts = batch.select(columns), batch[text_col]
-                covered = [sum(s["end"] - s["start"] for s in x) for x in spans]
-                changed = {k: cut_words(texts[k].as_py(), x) for k, x in enumerate(spans)
-                           if x and covered[k] <= max_coverage * sizes[k]}
-                if any(covered):
-                    stay = pa.array([not c or k in changed for k, c in enumerate(covered)])
-                    texts = pa.array([changed.get(k, t) for k, t in enumerate(texts)], texts.type)
-                    batch = batch.set_column(batch.schema.get_field_index(text_col), text_col, texts)
-                    if size_col in batch.schema.names:
-                        at = batch.schema.get_field_index(size_col)
-                        chars = [pa.scalar(len(changed[k])).cast(batch[at].type) if k in changed else v
-                                 for k, v in enumerate(batch[at])]
-                        batch = batch.set_column(at, size_col, pa.array(chars, batch[at].type))
-                    batch = batch.filter(stay)
-                yield batch
-
-        if following is None:
-            return found.mapInArrow(clean, docs.schema)
-        found = stored(found.mapInArrow(collect, with_spans))
-        block = following
+    def clean(batch: pa.RecordBatch, sizes: list, spans: list, names: list) -> pa.RecordBatch:
+        texts = batch[text_col]
+        covered = [sum(s["end"] - s["start"] for s in x) for x in spans]
+        changed = {k: cut_words(texts[k].as_py(), x) for k, x in enumerate(spans)
+                   if x and covered[k] <= max_coverage * sizes[k]}
+        if not any(covered):
+            return batch
+        texts = pa.array([changed.get(k, t) for k, t in enumerate(texts)], texts.type)
+        batch = batch.set_column(batch.schema.get_field_index(text_col), text_col, texts)
+        if size_col in batch.schema.names:
+            at = batch.schema.get_field_index(size_col)
+            chars = [pa.scalar(len(changed[k])).cast(batch[at].type) if k in changed else v
+                     for k, v in enumerate(batch[at])]
+            batch = batch.set_column(at, size_col, pa.array(chars, batch[at].type))
+        return batch.filter(pa.array([not c or k in changed for k, c in enumerate(covered)]))
+
+    return _scan(docs, items, clean, docs.schema, window, text_col, item_id_col, item_text_col, block_words)
 
 
 def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
@@ -307,21 +310,3 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                        (F.size("spans") > 0).alias("contaminated"))
-
-
-def _joined(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Add the hits of a further block of items, merging stretches that touch."""
-    more = right.groupBy(F.col("doc_id").alias("of")).agg(
-        F.first("spans").alias("more"), F.first("items").alias("others"))
-    merge = F.aggregate(
-        F.array_sort(F.concat("spans", "more")), F.expr("cast(array() as array<struct<start: int, end: int>>)"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["start"].alias("start"),
-                F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))))
-        .otherwise(F.concat(done, F.array(s))))
-    both = left.join(more, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    return both.select("doc_id", "n_words", F.when(F.col("of").isNull(), F.col("spans")).otherwise(merge).alias("spans"),
-                       F.when(F.col("of").isNull(), F.col("items"))
-                       .otherwise(F.array_sort(F.array_union("items", "others"))).alias("items"))
