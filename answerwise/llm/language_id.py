@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerwise.llm.storage import stored, table
+from answerwise.llm.storage import shared, stored, table
 from answerwise.llm.urls import host_and_path
 from answerwise.llm.words import text_chunks
 
@@ -99,20 +99,23 @@ def _familiar(model: dict[str, np.ndarray]) -> np.ndarray:
     return logs - min(m - FOREIGN * math.sqrt(x @ (logs - m) ** 2) for x, m in zip(seen, means))
 
 
-def _with_likelihoods(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """Replace ``text`` by ``logs``, one log likelihood per language, and ``known``, the log odds that it is in any."""
-    shared = rows.sparkSession.sparkContext.broadcast([*model.values(), _familiar(model)])
+def _with_likelihoods(rows: DataFrame, model: dict[str, np.ndarray], field: str | None = None) -> DataFrame:
+    """Add ``logs``, one log likelihood per language, and ``known``, the log odds that the text is in any.
+
+    The text is the column ``text``, which is dropped, or a field of ``row``, so that it goes to the workers once.
+    """
+    held = shared(rows.sparkSession, [*model.values(), _familiar(model)])
     keep = [c for c in rows.columns if c != "text"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = np.zeros((len(batch), len(shared.value)))
-            for first, end, data, bounds in text_chunks(batch["text"]):
+            logs = np.zeros((len(batch), len(held.value)))
+            for first, end, data, bounds in text_chunks(batch["text"] if field is None else batch["row"].field(field)):
                 triples = _triples(data)
                 heads, tails = bounds[:-1], np.maximum(bounds[1:] - 2, bounds[:-1])
                 lettered = np.concatenate([[0], np.cumsum(_LETTERS[data] != 32)])
                 used = lettered[tails] > lettered[heads]
-                for k, table_ in enumerate(shared.value):
+                for k, table_ in enumerate(held.value):
                     sums = np.concatenate([[0.0], np.cumsum(table_[triples], dtype=np.float64)])
                     logs[first:end, k] = np.where(used, sums[tails] - sums[heads], 0.0)
                 logs[first:end] *= np.minimum(1.0, EVIDENCE / np.maximum(tails - heads, 1))[:, None]
@@ -121,7 +124,7 @@ def _with_likelihoods(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFram
                 [*keep, "logs", "known"])
 
     schema = rows.select(*keep).withColumn("logs", F.array(F.lit(0.0))).withColumn("known", F.lit(0.0)).schema
-    return rows.select(*keep, "text").mapInArrow(judge, schema)
+    return rows.select(*keep, *(["text"] if field is None else [])).mapInArrow(judge, schema)
 
 
 def _argmax(values: Column, names: Column) -> Column:
@@ -140,10 +143,10 @@ def _smoothed(counts: Column, above: Column) -> Column:
     return F.zip_with(counts, above, lambda n, p: (n + PRIOR_PAGES * p) / (total + PRIOR_PAGES))
 
 
-def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
+def identify(rows: DataFrame, model: dict[str, np.ndarray], field: str | None = None) -> DataFrame:
     """Most probable language of every row and its probability.
 
-    ``rows`` has ``row`` (whatever goes along), ``text``, and the evidence ``declared``, ``suffix``,
+    ``rows`` has ``row`` (whatever goes along), ``text`` (or ``row`` has it under the name ``field``), and the evidence ``declared``, ``suffix``,
     ``host`` and ``domain``, each of which may be null and then says nothing.  Adds ``language``,
     ``probability`` and ``text_language`` (by the text alone, null without letters and for texts in
     none of the languages).  ``language`` is always a known one; for texts in none its probability is
@@ -155,10 +158,12 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
                            nothing.alias("text_language"))
     names = list(model)
     languages = F.array(*map(F.lit, names))
-    judged = _with_likelihoods(rows, model).withColumn(
-        "first", F.when(F.exists("logs", lambda x: x != 0) & (F.col("known") >= 0), _argmax(F.col("logs"), languages)))
+    first = F.when(F.exists("logs", lambda x: x != 0) & (F.col("known") >= 0), _argmax(F.col("logs"), languages))
+    judged = _with_likelihoods(rows, model, field).withColumn("first", first)
     # the evidence is stored without the rows, which are read again for the verdict
-    seen = stored(judged.select("first", "declared", "suffix", "host", "domain"))
+    text = F.col("text") if field is None else F.col("row").getField(field)
+    evidence = rows.select(text.alias("text"), "declared", "suffix", "host", "domain")
+    seen = stored(_with_likelihoods(evidence, model).select(first.alias("first"), "declared", "suffix", "host", "domain"))
     every = seen.agg(*[F.count_if(F.col("first") == n) for n in names]).first()
     corpus = np.array(every, float) + 1
     corpus_share = F.array(*[F.lit(float(x)) for x in corpus / corpus.sum()])
@@ -191,9 +196,9 @@ def keep_identified(docs: DataFrame, accepted: list[str] | None = None, least: f
     """
     model = fit_letters(docs.select(F.col(text_col).alias("text"), F.col(declared_col).alias("lang")))
     none = F.lit(None).cast("string")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), F.col(declared_col).alias("declared"),
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(declared_col).alias("declared"),
                        none.alias("suffix"), F.col(host_col).cast("string").alias("host"), none.alias("domain"))
-    kept = identify(rows, model).where(F.col("row")[text_col].rlike(r"\p{L}") & (F.col("probability") >= least))
+    kept = identify(rows, model, text_col).where(F.col("row")[text_col].rlike(r"\p{L}") & (F.col("probability") >= least))
     if accepted is not None:
         kept = kept.where(F.col("language").isin(accepted))
     return kept.select("row.*")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from answerwise.llm.storage import stored, table
+from answerwise.llm.storage import shared, stored, table
 from answerwise.llm.words import text_chunks
 
 CAPACITY = 2048
@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, end
     Strings that name special tokens are ordinary text.  Repeated rows give repeated pieces.
     """
     with open(ranks_path, "rb") as file:                      # a vocabulary, so its size is fixed
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = shared(docs.sparkSession, file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table_ = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
