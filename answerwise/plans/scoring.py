@@ -11,7 +11,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +25,12 @@ from answerwise.sources.interactions import question_events
 @dataclass(frozen=True)
 class Refit:
     lookups: tuple[KeyedLookup, KeyedLookup]
-    model: PipelineModel
+    model: models.FittedModel | models.BoostedTrees
 
     def score(self, rows: DataFrame) -> DataFrame:
         """(row_id, prediction, probability of a right answer) for every row; labels are not read."""
         keyed = features.apply_features(rows.select("row_id", "user_id", "content_id"), self.lookups)
-        return models.predictions(self.model.transform(keyed))
+        return self.model.predict(keyed)
 
 
 def _saved_lookups(spark: SparkSession, path: str) -> tuple[KeyedLookup, KeyedLookup]:
@@ -49,11 +48,12 @@ def save_refit(spark: SparkSession, history: DataFrame, groups: DataFrame, famil
     encoders.fit_state(history, encoders.QUESTION).write.parquet(f"{path}/question_state")
     features.tag_group_stats(history, groups).write.parquet(f"{path}/tag_group_state")
     train = features.apply_features(history, _saved_lookups(spark, path)).withColumn("label", F.col(LABEL))
-    models.fit(train, family, params, seed).save(f"{path}/model")
+    models.fit(train, family, params, seed).save(f"{path}/model/{family}")
 
 
 def load_refit(spark: SparkSession, path: str) -> Refit:
-    return Refit(_saved_lookups(spark, path), PipelineModel.load(f"{path}/model"))
+    family = store.list_dirs(spark, f"{path}/model")[0].rsplit("/", 1)[-1]
+    return Refit(_saved_lookups(spark, path), models.load(spark, f"{path}/model/{family}", family))
 
 
 def score_new_answers(spark: SparkSession, log: DataFrame, groups: DataFrame, cutoff: dt.datetime, out_base: str,

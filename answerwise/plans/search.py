@@ -10,9 +10,10 @@ stored, so every trial of every family reads the same tables.
 from __future__ import annotations
 
 import random
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Protocol
 
@@ -293,16 +294,15 @@ def best_trial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_model_refit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, windows, groups = _inputs(spark, tables_dir)
     trials, _ = model_search(spark, log, windows, groups)
-    import uuid
     out = f"{store.workspace(spark)}/refits/{uuid.uuid4().hex}"
     return best_model_refit(spark, log, windows, groups, trials, out)
 
 
 def trial_params_job(spark: SparkSession, tables_dir: str, n_trials: int = N_TRIALS,
                      seed: int = SEED) -> DataFrame:
-    """Seeded draws of every family, with the MLlib settings each implies on every fold.
+    """Seeded draws of every family, with the learner settings each implies on every fold.
 
-    The MLlib mapping of the logistic family depends on the fold's training
+    The mapping of the logistic family depends on the fold's training
     weight, which is read from the folder's log and fold windows.
     """
     log = tables.interactions(spark, tables_dir)
@@ -314,13 +314,16 @@ def trial_params_job(spark: SparkSession, tables_dir: str, n_trials: int = N_TRI
     for fam in models.FAMILIES:
         for i, params in enumerate(models.draw_trials(fam, n_trials, seed), start=1):
             for fold, w in sorted(totals.items()):
-                est = models.estimator(fam, params, _FixedWeight(w), seed)
-                mllib = {p.name: str(v) for p, v in est.extractParamMap().items()
-                         if p.name not in ("featuresCol", "labelCol", "weightCol", "predictionCol",
-                                           "probabilityCol", "rawPredictionCol")}
-                rows.append((fam, i, fold, models.describe(params), mllib))
+                if fam == "gbt_leaf_limited":
+                    settings = models.describe(asdict(models.tree_params(params)))
+                else:
+                    est = models.estimator(fam, params, _FixedWeight(w), seed)
+                    settings = {p.name: str(v) for p, v in est.extractParamMap().items()
+                                if p.name not in ("featuresCol", "labelCol", "weightCol", "predictionCol",
+                                                  "probabilityCol", "rawPredictionCol")}
+                rows.append((fam, i, fold, models.describe(params), settings))
     return spark.createDataFrame(rows, "family string, trial int, fold int, params map<string,string>, "
-                                       "mllib_params map<string,string>")
+                                       "learner_params map<string,string>")
 
 
 class _FixedWeight(models.TrainingStats):
@@ -343,6 +346,20 @@ def fold_fit_predict(spark: SparkSession, feature_tables: dict, family: str, par
     return models.fit(train, family, params, seed).predict(valid.drop("label"))
 
 
+def fold_tree_table(spark: SparkSession, feature_tables: dict, params: dict, fold: int = 1, seed: int = SEED) -> DataFrame:
+    """The leaf-limited family's trees, fitted on a fold's labelled training rows: one row per node.
+
+    The trees are stored, and beside them the predictions that they give for the fold's validation rows.
+    """
+    path = f"{store.workspace(spark)}/trees/{uuid.uuid4().hex}"
+    train = labelled(fold_jobs.read_fold_features(spark, feature_tables, fold, folds.TRAIN))
+    models.fit(train, "gbt_leaf_limited", params, seed).save(path)
+    fitted = models.load(spark, path, "gbt_leaf_limited")
+    valid = fold_jobs.read_fold_features(spark, feature_tables, fold, folds.VALID)
+    fitted.predict(valid.drop("label")).write.parquet(f"{path}/predictions")
+    return fitted.trees
+
+
 def fold_logistic_coefficients(spark: SparkSession, feature_tables: dict, c: float = 1.0,
                                fold: int = 1, seed: int = SEED) -> DataFrame:
     train = labelled(fold_jobs.read_fold_features(spark, feature_tables, fold, folds.TRAIN))
@@ -356,3 +373,4 @@ RANDOM_FOREST_PARAMS = {"n_estimators": 100, "max_depth": 8, "min_samples_split"
 GBT_DEPTH_PARAMS = {"n_estimators": 150, "max_depth": 5, "learning_rate": 0.1, "subsample": 0.7}
 GBT_LEAF_PARAMS = {"n_estimators": 150, "learning_rate": 0.1, "num_leaves": 40, "max_depth": 6,
                    "min_data_in_leaf": 200, "max_bin": 255, "bagging_fraction": 0.8}
+TREE_TABLE_PARAMS = GBT_LEAF_PARAMS | {"bagging_fraction": 0.9, "lambda_l1": 5, "lambda_l2": 10, "min_gain_to_split": 1}
