@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from answerwise.llm.storage import stored, table
+from answerwise.llm.storage import shared, stored, table
 from answerwise.llm.words import hash_words, ngram_hashes, text_chunks
 
 #: Counters for n-gram frequencies, as a power of two.  They only order n-grams: any order gives
@@ -91,7 +91,7 @@ def _needed(size: int, percent: int) -> int:
 
 def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Set size, set digest (``node``), sizes by hash range and rare-first prefix of every document's n-gram set."""
-    counts = docs.sparkSession.sparkContext.broadcast(gram_levels(docs.select("text"), n))
+    counts = shared(docs.sparkSession, gram_levels(docs.select("text"), n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
@@ -155,7 +155,7 @@ def may_hold(table_: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _shared_entries(rows: DataFrame) -> DataFrame:
     """Prefix n-grams that several different sets have: ``gram``, ``node``, ``size``, position ``at``."""
     often = rows.where("node IS NOT NULL").select(F.explode("prefix").alias("key")).groupBy("key").count().where("count > 1")
-    shared = rows.sparkSession.sparkContext.broadcast(member_bits(often))
+    held = shared(rows.sparkSession, member_bits(often))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +164,7 @@ def _shared_entries(rows: DataFrame) -> DataFrame:
             lengths = np.diff(lists.offsets.to_numpy())
             row = np.repeat(np.arange(len(batch)), lengths)
             at = np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            keep = np.flatnonzero(may_hold(shared.value, grams))
+            keep = np.flatnonzero(may_hold(held.value, grams))
             yield pa.RecordBatch.from_arrays([pa.array(grams[keep]), batch["node"].take(pa.array(row[keep])),
                                               batch["size"].take(pa.array(row[keep])), pa.array(at[keep])],
                                              ["gram", "node", "size", "at"])
@@ -178,11 +178,11 @@ def _shared_entries(rows: DataFrame) -> DataFrame:
 def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """The whole n-gram sets of the wanted nodes (``node``, ``doc_id`` of one document that has it)."""
     hashed = F.xxhash64("doc_id").alias("key")
-    shared = docs.sparkSession.sparkContext.broadcast(member_bits(wanted.select(hashed)))
+    held = shared(docs.sparkSession, member_bits(wanted.select(hashed)))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(shared.value, batch["key"].to_numpy())))
+            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(held.value, batch["key"].to_numpy())))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,6 +248,22 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "gram"])
 
 
+def _first_matches(entries: DataFrame, across: DataFrame) -> DataFrame:
+    """Nodes of different components with a common prefix n-gram, each pair once.
+
+    ``across`` tells which components to compare for which n-gram, the one with fewer nodes first.  A pair is made at the first n-gram that both
+    nodes have, the only one at which the positional filter has to let it through.
+    """
+    either = across.select("gram", F.explode(F.array("label_a", "label_b")).alias("label")).distinct()
+    chosen = stored(entries.join(either, ["gram", "label"], "left_semi"))
+    rarest_first = F.array_sort(F.collect_list(F.struct((-F.col("left")).alias("rest"), "gram")))["gram"]
+    chosen = stored(chosen.join(chosen.groupBy("node").agg(rarest_first.alias("grams")), "node"))
+    left, right = (across.join(_side(chosen, "a"), ["gram", "label_a"]), _side(chosen, "b"))
+    once = F.col("l.gram") == F.array_intersect("grams_a", "grams_b")[0]
+    return left.alias("l").join(right.alias("r"), (F.col("l.gram") == F.col("r.gram"))
+                                & (F.col("l.label_b") == F.col("r.label_b")) & once)
+
+
 def _pairs(matches: DataFrame) -> DataFrame:
     return matches.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
@@ -309,11 +325,11 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
             matches = _side(known, "a").join(_side(hubs, "b"), "gram").where(_fits(percent) & F.expr("label_a <> label_b"))
         else:
             parts = known.groupBy("gram", "label").agg(F.min("size").alias("size"), F.max("most").alias("most"),
-                                                       F.max("left").alias("left"))
+                                                       F.max("left").alias("left"), F.count("node").alias("nodes"))
             across = (_side(parts, "a").join(_side(parts, "b"), "gram").where(_fits(percent) & F.expr("label_a < label_b"))
-                      .select("gram", "label_a", "label_b"))
-            matches = (across.join(_side(known, "a"), ["gram", "label_a"]).join(_side(known, "b"), ["gram", "label_b"])
-                       .where(_fits(percent)))
+                      .select("gram", *[F.when(F.col("nodes_a") <= F.col("nodes_b"), F.col(x)).otherwise(F.col(y)).alias(x)
+                                        for x, y in (("label_a", "label_b"), ("label_b", "label_a"))]))
+            matches = _first_matches(known, stored(across)).where(_fits(percent))
         pairs = _pairs(matches)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)
