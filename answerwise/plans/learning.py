@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from answerwise.functions.columns import LABEL, is_labelled, is_question_row, labelled_value
+from answerwise.operators.ability import ability_and_ease
 from answerwise.operators.skew import balanced_left_join, prepare_lookup
 from answerwise.sources import catalogue, tables
 from answerwise.sources.interactions import distinct_events
@@ -43,6 +44,45 @@ def question_difficulty_drift(log: DataFrame) -> DataFrame:
     return weeks.withColumn("drift", F.col("success_rate") - F.first("success_rate", ignorenulls=True).over(so_far))
 
 
+def ability_and_difficulty(log: DataFrame) -> DataFrame:
+    """Success rates of learners and questions, adjusted for whom they met.
+
+    A hard question that mostly strong learners tried gets a lower rate than its raw one, and a learner who was
+    given easy questions too.  ``adjusted_rate`` is the rate against an average opponent.
+    """
+    answers = distinct_events(log.where(is_labelled() & F.col("user_id").isNotNull())
+                              .select("row_id", "user_id", "content_id", LABEL))
+    users, questions = ability_and_ease(answers)
+
+    def side(entity: str, rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), "answers",
+                           (F.col("right") / F.col("answers")).alias("raw_rate"),
+                           (1 / (1 + F.exp(-F.col("x")))).alias("adjusted_rate"))
+
+    return side("user", users, "user_id").unionByName(side("question", questions, "content_id"))
+
+
+def regrade_answers(log: DataFrame, questions: DataFrame) -> DataFrame:
+    """Labels with those that grading lost filled in from the answer key, and how each came about.
+
+    A question has a key if its records name one choice and no other.  ``outcome`` is 'given', 'contradicted'
+    (given, but the key says otherwise), 'recovered' or 'lost'.
+    """
+    def choice(name: str) -> Column:
+        return F.when(F.col(name).between(0, 3), F.col(name))
+
+    key = (questions.groupBy(F.col("question_id").alias("content_id"))
+           .agg(F.min(choice("correct_answer")).alias("_low"), F.max(choice("correct_answer")).alias("_high"))
+           .where("_low = _high").select("content_id", F.col("_low").alias("_key")))
+    answers = distinct_events(log.where("content_type_id = 0").select("row_id", "content_id", "user_answer", LABEL))
+    graded = balanced_left_join(answers, key, ["content_id"])
+    check = (choice("user_answer") == F.col("_key")).cast("int")
+    given = F.when(is_labelled(), F.col(LABEL))
+    outcome = (F.when(given != check, "contradicted").when(given.isNotNull(), "given")
+               .when(check.isNotNull(), "recovered").otherwise("lost"))
+    return graded.select("row_id", F.coalesce(given, check).alias("label"), outcome.alias("outcome"))
+
+
 def lecture_effect(log: DataFrame, clean_catalogue: DataFrame, lectures: DataFrame) -> DataFrame:
     """Success on questions of a tag, with and without an earlier lecture of that tag by the same learner.
 
@@ -126,6 +166,14 @@ def question_difficulty_drift_job(spark: SparkSession, tables_dir: str) -> DataF
     return question_difficulty_drift(tables.interactions(spark, tables_dir))
 
 
+def ability_and_difficulty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ability_and_difficulty(tables.interactions(spark, tables_dir))
+
+
+def regrade_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regrade_answers(tables.interactions(spark, tables_dir), tables.questions(spark, tables_dir))
+
+
 def lecture_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lecture_effect(tables.interactions(spark, tables_dir), catalogue.catalogue(spark, tables_dir),
                           tables.lectures(spark, tables_dir))

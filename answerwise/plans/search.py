@@ -43,13 +43,23 @@ class Family(Protocol):
     def fit(self, train: DataFrame, params: dict, seed: int) -> Predictor: ...
 
 
+class NoPredictor:
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return rows.select("row_id", F.lit(None).cast("int").alias("prediction")).limit(0)
+
+
 @dataclass
-class MLlibFamily:
-    """One of the four MLlib classifier families, on all six features or on some of them."""
+class BuiltInFamily:
+    """One of the four classifier families, on all six features or on some of them.
+
+    Without training rows it predicts nothing.
+    """
     name: str
     features: list[str] = field(default_factory=lambda: models.FEATURES)
 
     def fit(self, train: DataFrame, params: dict, seed: int) -> Predictor:
+        if train.isEmpty():
+            return NoPredictor()
         return models.fit(train, self.name, params, seed, self.features)
 
 
@@ -155,12 +165,19 @@ def learning_search(spark: SparkSession, feature_tables: dict, family: Family,
 
 def encoder_ablation(spark: SparkSession, feature_tables: dict, family: str = DEFAULT_FAMILY,
                      params: dict = DEFAULT_PARAMS, seed: int = SEED) -> DataFrame:
-    """(dropped, score): cross-validated score with all features and without each encoder's pair."""
+    """(dropped, score): cross-validated score with all features and without each encoder's pair.
+
+    The scores are null if a fold's training rows lack either label.
+    """
     left_out = {"none": ()} | {name: (spec.count_col, spec.mean_col) for name, spec in
                                (("user", USER), ("question", QUESTION), ("tag_group", TAG_GROUP))}
+    both = (labelled(fold_jobs.read_fold_features(spark, feature_tables, split=folds.TRAIN))
+            .groupBy("fold").agg(F.count_distinct("label").alias("labels")).where("labels = 2").count())
+    if both < len({fold for fold, _ in feature_tables}):
+        return spark.createDataFrame([(dropped, None) for dropped in left_out], "dropped string, score double")
     scores = []
     for dropped, pair in left_out.items():
-        kept = MLlibFamily(family, [c for c in models.FEATURES if c not in pair])
+        kept = BuiltInFamily(family, [c for c in models.FEATURES if c not in pair])
         scores.append(cross_validate(spark, feature_tables, kept, params, seed).withColumn("dropped", F.lit(dropped)))
     return metrics.mean_score(reduce(DataFrame.unionByName, scores), ["dropped"])
 
@@ -181,7 +198,7 @@ def model_search(spark: SparkSession, log: DataFrame, windows: DataFrame, groups
         rows = []
         for fam in families:
             trials = models.draw_trials(fam, n_trials, seed)
-            rows += run_trials(spark, feature_tables, MLlibFamily(fam), trials, seed, parallelism,
+            rows += run_trials(spark, feature_tables, BuiltInFamily(fam), trials, seed, parallelism,
                                store_base=f"{base}/by_params")
         return spark.createDataFrame(rows, TRIAL_SCHEMA)
 
@@ -252,7 +269,7 @@ def fit_and_predict_job(spark: SparkSession, tables_dir: str, fold: int = 1,
     def build():
         train = labelled(fold_jobs.read_fold_features(spark, feature_tables, fold, folds.TRAIN))
         valid = labelled(fold_jobs.read_fold_features(spark, feature_tables, fold, folds.VALID))
-        fitted = MLlibFamily(family).fit(train, params, SEED)
+        fitted = BuiltInFamily(family).fit(train, params, SEED)
         return fitted.predict(valid.drop("label")).select("row_id", "prediction")
 
     return store.read_once(spark, f"{store.workspace(spark)}/predictions/{key}", build)
@@ -262,14 +279,14 @@ def cross_validate_job(spark: SparkSession, tables_dir: str, family: str = DEFAU
                        params: dict | None = None) -> DataFrame:
     log, windows, groups = _inputs(spark, tables_dir)
     feature_tables = fold_jobs.fold_feature_tables(spark, log, windows, groups)
-    return cross_validate(spark, feature_tables, MLlibFamily(family), params or DEFAULT_PARAMS)
+    return cross_validate(spark, feature_tables, BuiltInFamily(family), params or DEFAULT_PARAMS)
 
 
 def trial_score_job(spark: SparkSession, tables_dir: str, family: str = DEFAULT_FAMILY,
                     params: dict | None = None) -> DataFrame:
     log, windows, groups = _inputs(spark, tables_dir)
     feature_tables = fold_jobs.fold_feature_tables(spark, log, windows, groups)
-    return trial_score(spark, feature_tables, MLlibFamily(family), params or DEFAULT_PARAMS)
+    return trial_score(spark, feature_tables, BuiltInFamily(family), params or DEFAULT_PARAMS)
 
 
 def model_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:

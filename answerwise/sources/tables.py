@@ -42,7 +42,8 @@ def lectures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _questions_csv_rows(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
     """CSV rows as text, and the condition that every value present has its declared type."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8").csv(path)
+    raw = raw.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in schemas.QUESTIONS])
     readable = [F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull() for f in schemas.QUESTIONS]
     return raw, reduce(Column.__and__, readable)
 
@@ -50,7 +51,8 @@ def _questions_csv_rows(spark: SparkSession, path: str) -> tuple[DataFrame, Colu
 def questions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a question catalogue exported as CSV with a header, using the declared schema.
 
-    Columns are found by their header name, in any order.  The result has the same columns as the
+    Columns are found by their header name, in any order.  Quoted values keep line breaks, quotes (doubled in
+    the file), backslashes and outer blanks; empty fields are null.  The result has the same columns as the
     Parquet catalogue, so every catalogue job accepts either source.  Rows with a value that can't be
     read as its type are left to :func:`questions_csv_quarantine`.
     """

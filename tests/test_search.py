@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from answerwise.operators import metrics
-from answerwise.operators.trial_draws import NearBest, Span
+from answerwise.operators.trial_draws import ParzenDraws, Span
 from answerwise.plans import fold_jobs, scoring, search
 from answerwise.sources import catalogue, tables
 from conftest import data_dir
@@ -30,11 +30,11 @@ def test_fold_feature_tables_are_reused_and_distinct(spark, fresh_workspace):
 def test_cross_validation_uses_each_folds_own_train_split(spark, fresh_workspace):
     log, windows, groups = _inputs(spark)
     tables_ = fold_jobs.fold_feature_tables(spark, log, windows, groups)
-    scores = search.cross_validate(spark, tables_, search.MLlibFamily("logistic_regression"), {"c": 1.0})
+    scores = search.cross_validate(spark, tables_, search.BuiltInFamily("logistic_regression"), {"c": 1.0})
     rows = scores.collect()
     assert sorted(r.fold for r in rows) == [1, 2, 3, 4, 5]
     assert all(r.score is None or 0.0 <= r.score <= 1.0 for r in rows)
-    mean = search.trial_score(spark, tables_, search.MLlibFamily("logistic_regression"), {"c": 1.0}).first()
+    mean = search.trial_score(spark, tables_, search.BuiltInFamily("logistic_regression"), {"c": 1.0}).first()
     vals = [r.score for r in rows]
     if all(v is not None for v in vals):
         assert mean.score == pytest.approx(sum(vals) / len(vals))
@@ -118,13 +118,25 @@ def test_search_learns_from_earlier_trials(spark, fresh_workspace):
     assert [r.trial for r in trials] == [1, 2, 3, 4] and seen == [0, 0, 2, 3]
 
 
-def test_draws_stay_in_range_and_near_the_best():
-    draw = NearBest({"x": Span(1.0, 1000.0, log=True)}, best=1, step=0.1)
-    history = [({"x": 10.0}, 0.9), ({"x": 900.0}, 0.1), ({"x": 1.0}, None)]
-    near = [draw(history, random.Random(i))["x"] for i in range(50)]
-    assert all(1.0 <= x <= 1000.0 for x in near) and max(near) < 100.0
+def test_draws_learn_where_good_trials_are():
+    space = {"x": Span(1.0, 1000.0, log=True), "y": Span(-1.0, 1.0)}
+    draw = ParzenDraws(space)
     assert draw([], random.Random(1)) == draw([], random.Random(1))
 
+    def score(p):
+        return -abs(space["x"].share(p["x"]) - 0.7) - abs(p["y"] - 0.3)
+
+    def best(learn, seed):
+        history = [({"x": 1.0, "y": 0.0}, None)]
+        for trial in range(40):
+            params = draw(history if learn and trial >= 10 else [], random.Random(f"{seed}/{trial}"))
+            assert 1.0 <= params["x"] <= 1000.0 and -1.0 <= params["y"] <= 1.0
+            history.append((params, score(params)))
+        return max(s for _, s in history[1:])
+    pairs = [(best(True, seed), best(False, seed)) for seed in range(20)]
+    assert sum(a > b for a, b in pairs) >= 15
+    assert sum(a for a, _ in pairs) / 20 > 0.5 * sum(b for _, b in pairs) / 20
+
 
 def test_reloaded_refit_scores_new_rows(spark, fresh_workspace):
     log, _, groups = _inputs(spark)

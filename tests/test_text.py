@@ -26,7 +26,7 @@ def _catalogue(spark, rows):
 
 def test_token_rules(spark):
     rows = [(1, "Grammar GRAMMAR\tgrammar"), (2, " 7  12 "), (3, "Straße"), (4, "ＡＢｃ"),
-            (5, None), (6, "a_b,cd-ef"), (7, "Éé")]
+            (5, None), (6, "a_b,cd-ef"), (7, "Éé"), (8, "m² x½y,ⅷⅷ ½")]
     got = {r.content_id: r.tokens for r in tfidf.tag_tokens(_catalogue(spark, rows)).collect()}
     assert got[1] == ["grammar", "grammar", "grammar"]
     assert got[2] == ["12"]
@@ -35,6 +35,7 @@ def test_token_rules(spark):
     assert got[5] == []
     assert got[6] == ["a_b", "cd", "ef"]
     assert got[7] == ["éé"]
+    assert got[8] == ["m²", "x½y", "ⅷⅷ"]
 
 
 def test_tfidf_worked_example(spark):
