@@ -248,20 +248,26 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "gram"])
 
 
-def _first_matches(entries: DataFrame, across: DataFrame) -> DataFrame:
+def _first_matches(entries: DataFrame, across: DataFrame, percent: int) -> DataFrame:
     """Nodes of different components with a common prefix n-gram, each pair once.
 
-    ``across`` tells which components to compare for which n-gram, the one with fewer nodes first.  A pair is made at the first n-gram that both
-    nodes have, the only one at which the positional filter has to let it through.
+    ``across`` tells which components to compare for which n-gram, the one with fewer nodes first.  A pair is made
+    at the first n-gram that both nodes have, the only one at which the positional filter has to let it through.
+    Counting the common ones up to the last in both prefixes bounds the intersection more closely: they and the
+    shorter rest after it are all that the sets can share.
     """
     either = across.select("gram", F.explode(F.array("label_a", "label_b")).alias("label")).distinct()
     chosen = stored(entries.join(either, ["gram", "label"], "left_semi"))
-    rarest_first = F.array_sort(F.collect_list(F.struct((-F.col("left")).alias("rest"), "gram")))["gram"]
-    chosen = stored(chosen.join(chosen.groupBy("node").agg(rarest_first.alias("grams")), "node"))
+    rarest_first = F.array_sort(F.collect_list(F.struct((-F.col("left")).alias("rest"), "gram")))
+    orders = entries.join(chosen.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        rarest_first["gram"].alias("grams"), rarest_first["rest"].alias("rests"))
+    chosen = stored(chosen.join(orders, "node"))
     left, right = (across.join(_side(chosen, "a"), ["gram", "label_a"]), _side(chosen, "b"))
-    once = F.col("l.gram") == F.array_intersect("grams_a", "grams_b")[0]
-    return left.alias("l").join(right.alias("r"), (F.col("l.gram") == F.col("r.gram"))
-                                & (F.col("l.label_b") == F.col("r.label_b")) & once)
+    common = F.array_intersect("grams_a", "grams_b")
+    rests = [-F.element_at(f"rests_{k}", F.array_position(f"grams_{k}", F.element_at(common, -1)).cast("int")) for k in "ab"]
+    enough = (100 + percent) * (F.size(common) - 1 + F.least(*rests)) >= percent * (F.col("size_a") + F.col("size_b"))
+    return left.alias("l").join(right.alias("r"), (F.col("l.gram") == F.col("r.gram")) & (F.col("l.label_b") == F.col("r.label_b"))
+                                & (F.col("l.gram") == common[0]) & enough)
 
 
 def _pairs(matches: DataFrame) -> DataFrame:
@@ -329,7 +335,7 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
             across = (_side(parts, "a").join(_side(parts, "b"), "gram").where(_fits(percent) & F.expr("label_a < label_b"))
                       .select("gram", *[F.when(F.col("nodes_a") <= F.col("nodes_b"), F.col(x)).otherwise(F.col(y)).alias(x)
                                         for x, y in (("label_a", "label_b"), ("label_b", "label_a"))]))
-            matches = _first_matches(known, stored(across)).where(_fits(percent))
+            matches = _first_matches(known, stored(across), percent).where(_fits(percent))
         pairs = _pairs(matches)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)
