@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerwise.functions.columns import LABEL, all_not_null, is_labelled, is_question_row
@@ -45,23 +45,36 @@ def interaction_stream(spark: SparkSession, tables_dir: str,
     return reader.option("pathGlobFilter", "interactions*.parquet").parquet(tables_dir)
 
 
-def unseen(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> DataFrame:
-    """One row for each event of the batch that no earlier batch had.
+def _arrival_ids() -> list[Column]:
+    return [F.col("row_id"), F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int").alias("arrival_day")]
+
+
+def without_seen(spark: SparkSession, batch: DataFrame, earlier: list[str]) -> DataFrame:
+    """One row for each event of the batch that none of the ``earlier`` tables of ids has.
 
     Copies of an event share its ``ingested_at``, so only the ids that earlier batches stored for
     the batch's own arrival days are read.  Rows may arrive in any order and as late as they like.
     """
-    ids = [F.col("row_id"), F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int").alias("arrival_day")]
     new = batch.dropDuplicates(["row_id"])
-    earlier = [path for number, path in _versions(spark, f"{base}/seen") if number < batch_id]
-    if earlier:
-        days = [r[0] for r in batch.select(ids[1]).distinct().collect()]
-        wanted = F.col("arrival_day").isin([d for d in days if d is not None])
-        seen = (spark.read.schema("row_id bigint, arrival_day int").parquet(*earlier)
-                .where(wanted | F.col("arrival_day").isNull()).select(F.col("row_id").alias("seen_id")))
-        new = new.join(seen, F.col("row_id").eqNullSafe(F.col("seen_id")), "left_anti")
-    store.build_once(spark, f"{base}/seen/batch={batch_id:012d}",
-                     lambda: new.select(*ids).repartitionByRange("arrival_day", "row_id").sortWithinPartitions("arrival_day"))
+    if not earlier:
+        return new
+    days = [r[0] for r in batch.select(_arrival_ids()[1]).distinct().collect()]
+    wanted = F.col("arrival_day").isin([d for d in days if d is not None])
+    seen = (spark.read.schema("row_id bigint, arrival_day int").parquet(*earlier)
+            .where(wanted | F.col("arrival_day").isNull()).select(F.col("row_id").alias("seen_id")))
+    return new.join(seen, F.col("row_id").eqNullSafe(F.col("seen_id")), "left_anti")
+
+
+def store_ids(spark: SparkSession, new: DataFrame, base: str) -> None:
+    """Remember the ids of events, so that ``without_seen`` leaves out later copies."""
+    store.build_once(spark, base, lambda: new.select(*_arrival_ids()).repartitionByRange("arrival_day", "row_id")
+                     .sortWithinPartitions("arrival_day"))
+
+
+def unseen(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> DataFrame:
+    """One row for each event of the batch that no earlier batch had."""
+    new = without_seen(spark, batch, [path for number, path in _versions(spark, f"{base}/seen") if number < batch_id])
+    store_ids(spark, new, f"{base}/seen/batch={batch_id:012d}")
     return new
 
 
