@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerwise.functions.columns import LABEL, is_labelled, is_question_row
+from answerwise.operators.own_encoders import Encoder, attach, fit
 from answerwise.plans.features import FEATURE_COLUMNS, apply_features, feature_lookups
 from answerwise.sources import folds, store, tables
 from answerwise.sources.interactions import distinct_events, question_events
@@ -98,7 +99,8 @@ def positive_class_weights(rows: DataFrame, positive_weight: float = 2.0) -> Dat
 
 def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
                         groups: DataFrame, settings: dict | None = None,
-                        parallelism: int = 4, target: str = LABEL) -> dict[tuple[int, str], str]:
+                        parallelism: int = 4, target: str = LABEL,
+                        own: tuple[Encoder, ...] = ()) -> dict[tuple[int, str], str]:
     """Compute (or reuse) one stored feature table per fold and split.
 
     Tables are keyed on the log and window file versions, the tag-group
@@ -108,10 +110,14 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
     are computed.  Training features are in-sample (the fit table is the
     train split itself); validation features use training labels only.
     ``target`` names the 0/1 column to predict; -1 in it marks rows to leave out.
+    ``own`` encoders, fitted on the same rows, add their features beside the built-in six.
     """
     settings = settings or {"encoders": ["user_id", "content_id", "tag_group"], "defaults": [0, 0.5]}
     if target != LABEL:
         settings = settings | {"target": target}
+    if own:
+        settings = settings | {"own": [repr(encoder) for encoder in own]}
+    inputs = dict.fromkeys(["row_id", "user_id", "content_id", target, *[c for e in own for c in (*e.keys, *e.inputs)]])
     dataset = folds.fold_dataset_path(spark, log, windows)
     version = store.digest(dataset, store.content_version(groups.select("content_id", "tag_group")),
                            settings)
@@ -124,7 +130,7 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
         # touches only that partition.
         def split_rows(split, fold=window.fold):
             return (folded.where((F.col("fold") == F.lit(fold)) & (F.col("split") == F.lit(split)))
-                    .where(is_question_row(target)).select("row_id", "user_id", "content_id", target))
+                    .where(is_question_row(target)).select(*inputs))
         train, valid = split_rows(folds.TRAIN), split_rows(folds.VALID)
         targets = {split: f"{base}/fold={window.fold}/split={split}" for split in (folds.TRAIN, folds.VALID)}
         tasks.append((window.fold, train, valid, targets))
@@ -140,9 +146,12 @@ def fold_feature_tables(spark: SparkSession, log: DataFrame, windows: DataFrame,
         out = {}
         for split, rows in ((folds.TRAIN, train), (folds.VALID, valid)):
             def build(rows=rows, split=split):
-                return apply_features(rows, lookups).select(
+                table = apply_features(rows, lookups)
+                for encoder in own:
+                    table = attach(table, encoder, fit(encoder, train))
+                return table.select(
                     F.lit(fold).alias("fold"), F.lit(split).alias("split"), "row_id",
-                    F.col(target).alias("label"), *FEATURE_COLUMNS)
+                    F.col(target).alias("label"), *FEATURE_COLUMNS, *[c for encoder in own for c in encoder.defaults])
             out[(fold, split)] = store.build_once(spark, targets[split], build)
         return out
 
@@ -159,9 +168,12 @@ def read_fold_features(spark: SparkSession, paths: dict[tuple[int, str], str],
                        fold: int | None = None, split: str | None = None) -> DataFrame:
     chosen = [p for (f, s), p in sorted(paths.items())
               if (fold is None or f == fold) and (split is None or s == split)]
-    return spark.read.parquet(*chosen).select(
+    stored = spark.read.parquet(*chosen)
+    built_in = ["fold", "split", "row_id", "label", *FEATURE_COLUMNS]
+    return stored.select(
         F.col("fold").cast("int"), "split", "row_id", F.col("label").cast("int"),
-        *[F.col(c).cast("bigint" if c.endswith("_count") else "double") for c in FEATURE_COLUMNS])
+        *[F.col(c).cast("bigint" if c.endswith("_count") else "double") for c in FEATURE_COLUMNS],
+        *[c for c in stored.columns if c not in built_in])
 
 
 def fold_features(spark: SparkSession, log: DataFrame, windows: DataFrame,
