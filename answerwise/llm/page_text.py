@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -48,18 +49,26 @@ pagination popup promo promotion reader recommended related replies reply respon
 skip social sponsor sponsored subscribe subscription tags toolbar topbar widget""".split())
 CONTENT_NAMES = set("article body content entry main post story text".split())
 NAME_ODDS = {False: -9.0, True: 1.5}
-
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
-_LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")      # with an unclosed quote
+#: Elements that hold a single piece of text.  Their names often say what it is about, as in "share-price".
+PIECES = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre span td th".split())
+#: Last words of a name that say nothing about the subject, as in "share-link".
+PARTS = set("area block box button buttons count heading icon inner item items label line link links list message note "
+            "section slot text title unit wrap wrapper".split())
+
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+_MARK = re.compile("[>\"']")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
 class Element:
+    """An open element: ``odds`` include all that encloses it, ``block`` is the depth of the nearest block."""
     tag: str
     odds: float
     number: int
+    block: int
+    in_article: bool
 
 
 @dataclass
@@ -71,24 +80,53 @@ class Block:
     members: list[str] = field(default_factory=list)
 
 
-def _own_odds(tag: str, attributes: str) -> float:
-    odds = ELEMENT_ODDS.get(tag, 0.0)
+def _names_boilerplate(tag: str, name: list[str]) -> bool:
+    """Whether the words of one class, id or role name boilerplate."""
+    about_it = tag not in PIECES or name[-1] in BOILERPLATE_NAMES or name[-1] in PARTS
+    return about_it and not BOILERPLATE_NAMES.isdisjoint(name)
+
+
+def _own_odds(tag: str, attributes: str, in_article: bool) -> float:
+    odds = 0.0 if tag == "header" and in_article else ELEMENT_ODDS.get(tag, 0.0)     # an article's own headline
     if "=" in attributes and tag not in ("html", "body"):
-        names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1])}
-        if names & BOILERPLATE_NAMES:
+        names = [[w.lower() for w in _WORD.findall(name)] for m in _NAMES.finditer(attributes) for name in m[1].split()]
+        names = [name for name in names if name]
+        if any(_names_boilerplate(tag, name) for name in names):
             odds += NAME_ODDS[False]
-        elif names & CONTENT_NAMES:
+        elif any(not CONTENT_NAMES.isdisjoint(name) for name in names):
             odds += NAME_ODDS[True]
     if re.search(r"(?:^|\s)hidden(?:[\s=]|$)", attributes):
         odds += NAME_ODDS[False]
     return odds
 
 
+def _tag_ends(source: str) -> tuple[list[int], list[int]]:
+    """Positions of all > and quotes, and for each the > that ends a tag whose attributes reach it unquoted.
+
+    It is -1 where a quote stays open.  One pass from the end finds them all, however many quotes are open.
+    """
+    marks = [m.start() for m in _MARK.finditer(source)]
+    ends = [-1] * len(marks)
+    plain = double = single = -1
+    for k in range(len(marks) - 1, -1, -1):
+        match source[marks[k]]:
+            case ">":
+                plain = marks[k]
+            case '"':
+                plain, double = double, plain
+            case _:
+                plain, single = single, plain
+        ends[k] = plain
+    return marks, ends
+
+
 def page_blocks(source: str) -> list[Block]:
     """Blocks of text in page order, with the summed log-odds of all that encloses them."""
     blocks: list[Block] = []
-    open_: list[Element] = [Element("", 0.0, 0)]
+    open_: list[Element] = [Element("", 0.0, 0, 0, False)]
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
+    marks, ends = _tag_ends(source)
     linked = links = skipped = count = at = 0
 
     def flush() -> None:
@@ -96,8 +134,8 @@ def page_blocks(source: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                inner = next(e for e in reversed(open_) if e.tag in BLOCKS or not e.tag)
-                blocks.append(Block(text, sum(e.odds for e in open_), inner.number, linked))
+                inner = open_[-1]
+                blocks.append(Block(text, inner.odds, open_[inner.block].number, linked))
             parts.clear()
         linked = 0
 
@@ -106,6 +144,7 @@ def page_blocks(source: str) -> list[Block]:
         for e in open_[k:]:
             links -= e.tag == "a"
             skipped -= e.tag in SKIPPED
+            still_open[e.tag] -= 1
         del open_[k:]
 
     while at < len(source):
@@ -121,8 +160,12 @@ def page_blocks(source: str) -> list[Block]:
             end = source.find("-->", start + 4)
             at = end + 3 if end >= 0 else len(source)
             continue
-        found = _TAG.match(source, start) or _LOOSE_TAG.match(source, start)
-        if not found:
+        found, end = _TAG.match(source, start), -1
+        if found:
+            k = bisect_left(marks, found.end())
+            if k < len(marks):
+                end = ends[k] if ends[k] >= 0 else source.find(">", found.end())     # -1: an unclosed quote
+        if end < 0:
             if source[start + 1:start + 2] in ("!", "?", "/"):
                 end = source.find(">", start)
                 at = end + 1 if end >= 0 else len(source)
@@ -131,10 +174,12 @@ def page_blocks(source: str) -> list[Block]:
                     parts.append("<")
                 at = start + 1
             continue
-        at = found.end()
-        tag = found[2].lower()
+        at = end + 1
+        tag, attributes = found[2].lower(), source[found.end():end]
         if found[1]:
-            k = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag), 0)
+            k = len(open_) - 1 if still_open[tag] else 0
+            while k and open_[k].tag != tag:
+                k -= 1
             if tag in BLOCKS:
                 flush()
             if k:
@@ -143,7 +188,7 @@ def page_blocks(source: str) -> list[Block]:
         if tag in BLOCKS:
             flush()
             if tag in ENDS_P and open_[-1].tag != "":
-                k = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag in BLOCKS), 0)
+                k = open_[-1].block
                 if k and open_[k].tag == "p":
                     close(k)
             if tag in ENDS_SAME and open_[-1].tag == tag:
@@ -159,7 +204,10 @@ def page_blocks(source: str) -> list[Block]:
         if tag == "body" and skipped:                 # a head that was never closed
             close(1)
         count += 1
-        open_.append(Element(tag, _own_odds(tag, found[3]), count))
+        outer = open_[-1]
+        open_.append(Element(tag, outer.odds + _own_odds(tag, attributes, outer.in_article), count,
+                             len(open_) if tag in BLOCKS else outer.block, outer.in_article or tag == "article"))
+        still_open[tag] += 1
         links += tag == "a"
         skipped += tag in SKIPPED
     flush()
@@ -183,7 +231,7 @@ def _regions(blocks: list[Block]) -> list[Block]:
 
 
 def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Nodes on the source side of a minimum cut (augmenting shortest paths)."""
+    """Nodes on the source side of a minimum cut: all shortest paths are filled before distances are taken anew."""
     n = len(source)
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]
     for k in range(n):
@@ -196,24 +244,37 @@ def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, i
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
     while True:
-        came = {n: n}
+        far = {n: 0}
         queue = deque([n])
-        while queue and n + 1 not in came:
+        while queue:
             a = queue.popleft()
             for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
+                if capacity > 1e-9 and b not in far:
+                    far[b] = far[a] + 1
                     queue.append(b)
-        if n + 1 not in came:
-            return [k in came for k in range(n)]
-        path, b = [], n + 1
-        while b != n:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if n + 1 not in far:
+            return [k in far for k in range(n)]
+        ahead = {a: [b for b in room[a] if far.get(b) == far[a] + 1] for a in far}
+        path = [n]
+        while path:
+            a = path[-1]
+            if a == n + 1:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[x][y] for x, y in steps)
+                for x, y in steps:
+                    room[x][y] -= flow
+                    room[y][x] += flow
+                full = next(k for k, (x, y) in enumerate(steps) if room[x][y] <= 1e-9)
+                del path[full + 1:]
+                continue
+            while ahead[a] and room[a][ahead[a][-1]] <= 1e-9:
+                ahead[a].pop()
+            if ahead[a]:
+                path.append(ahead[a][-1])
+            else:
+                path.pop()
+                if path:
+                    ahead[path[-1]].pop()
 
 
 def main_text(source: str | None, near: float = 0.5, same_parent: float = 1.0) -> str:
