@@ -20,10 +20,11 @@ from dataclasses import dataclass
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerwise.operators.skew import salted_left_join
+from answerwise.operators.stage_io import SavedStage
 from answerwise.functions.columns import (
     LABEL, all_not_null, count_or_default, is_labelled, is_question_row, labelled_value,
     mean_or_default)
@@ -123,19 +124,23 @@ class KeyedTargetEncoder(Estimator, _EncoderParams):
         return self._copyValues(model)
 
 
-class KeyedTargetEncoderModel(Model, _EncoderParams):
+class KeyedTargetEncoderModel(Model, _EncoderParams, SavedStage):
     """Fitted encoder: holds the state table and appends the two features on transform.
 
     The state is a DataFrame, not a parameter, so it can be as large as the
-    key space; ``save_state`` writes it as Parquet.
+    key space; saving the stage writes it as Parquet.
     """
 
     def __init__(self, state: DataFrame | None = None):
         super().__init__()
         self.state = state
+        self._setDefault(labelCol=LABEL, countCol="key_count", meanCol="key_mean")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return apply_state(dataset, self.state, self.spec())
 
     def save_state(self, path: str) -> None:
         self.state.write.mode("errorifexists").parquet(path)
+
+    def load_state(self, spark: SparkSession, path: str) -> None:
+        self.state = spark.read.parquet(path)

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from answerwise.operators.predictor import build_pipeline
@@ -27,6 +29,26 @@ def test_predictor_matches_stored_feature_path(spark, fresh_workspace):
     assert agree > 0.99
 
 
+@pytest.mark.parametrize("family, params", [
+    ("logistic_regression", {"c": 1.0}),
+    ("gbt_leaf_limited", {"n_estimators": 5, "learning_rate": 0.1, "num_leaves": 8, "max_depth": 4,
+                          "min_data_in_leaf": 5, "max_bin": 32, "bagging_fraction": 1.0})])
+def test_saved_pipeline_predicts_the_same_in_a_new_session(spark, fresh_workspace, family, params):
+    d = data_dir("sf0.001")
+    rows = question_events(tables.interactions(spark, d)).where(F.col("answered_correctly").isin(0, 1))
+    groups = catalogue.catalogue(spark, d).select("content_id", (F.col("content_id") % 3).cast("int").alias("tag_group"))
+    model = build_pipeline(family, params, groups).fit(rows.where("row_id % 2 = 0"))
+    model.save(f"{fresh_workspace}/model")
+    new_rows = rows.where("row_id % 2 = 1").drop("answered_correctly")
+    want = {r.row_id: r.probability for r in model.transform(new_rows).collect()}
+    session = spark.newSession()
+    loaded = PipelineModel.load(f"{fresh_workspace}/model")
+    got = {r.row_id: r.probability for r in loaded.transform(question_events(tables.interactions(session, d)).where(
+        "row_id % 2 = 1 and answered_correctly in (0, 1)").drop("answered_correctly")).collect()}
+    assert got == pytest.approx(want)
+    assert [stage.uid for stage in loaded.stages] == [stage.uid for stage in model.stages]
+
+
 def test_catalogue_from_csv(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(d, "questions.csv")
