@@ -78,6 +78,14 @@ def test_fold_laws(spark, fresh_workspace):
         assert by[(w.fold, "train")].hi < by[(w.fold, "valid")].lo
 
 
+def test_fold_tasks_hold_a_bounded_stretch_of_time(spark):
+    log = spark.range(2000).selectExpr("id % 1000 as row_id", "timestamp_seconds(id % 1000) as ts")     # every event twice
+    sliced = folds.time_slices(log, slice_rows=100).withColumn("task", F.spark_partition_id())
+    tasks = sliced.groupBy("task").agg(F.count("*").alias("n"), (F.max("row_id") - F.min("row_id") + 1).alias("span")).collect()
+    assert sum(t.n for t in tasks) == 1000
+    assert all(t.n == t.span <= 250 for t in tasks)
+
+
 def test_fold_scan_reads_one_fold(spark, fresh_workspace):
     d = data_dir("sf0.001")
     path = folds.fold_dataset_path(spark, tables.interactions(spark, d), tables.cv_windows(spark, d))
