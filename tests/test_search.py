@@ -40,6 +40,14 @@ def test_cross_validation_uses_each_folds_own_train_split(spark, fresh_workspace
         assert mean.score == pytest.approx(sum(vals) / len(vals))
 
 
+def test_answers_are_not_broadcast_to_score_them(spark, fresh_workspace):
+    log, windows, groups = _inputs(spark)
+    tables_ = fold_jobs.fold_feature_tables(spark, log, windows, groups)
+    scored = search.fold_predictions(spark, tables_, search.BuiltInFamily("logistic_regression"), {"c": 1.0}, 1)
+    assert scored.count() > 0
+    assert "BroadcastExchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_search_and_refit(spark, fresh_workspace):
     log, windows, groups = _inputs(spark)
     trials, best = search.model_search(spark, log, windows, groups, families=("logistic_regression",),
