@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from answerwise.operators import models
 from answerwise.plans import fold_jobs
-from answerwise.plans.search import DEFAULT_FAMILY, DEFAULT_PARAMS, SEED, labelled
+from answerwise.plans.search import DEFAULT_FAMILY, DEFAULT_PARAMS, SEED, labelled, with_labels
 from answerwise.sources import folds, store
 
 
@@ -40,7 +40,7 @@ def validation_scores(spark: SparkSession, feature_tables: dict, family: str, pa
         if train.select("label").distinct().count() == 2:
             valid = labelled(fold_jobs.read_fold_features(spark, feature_tables, fold, folds.VALID))
             predicted = models.fit(train, family, params, seed).predict(valid)
-            parts.append(predicted.join(valid.select("row_id", "label"), "row_id").select(
+            parts.append(with_labels(predicted, valid).select(
                 F.lit(fold).alias("fold"), "row_id", "label", F.col("probability").alias("score")))
     return reduce(DataFrame.unionByName, parts)
 
