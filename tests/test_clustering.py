@@ -30,6 +30,13 @@ def brute_silhouette(x, lab):
     return np.array(out)
 
 
+def test_small_catalogue_is_clustered_in_one_task(spark):
+    cat = spark.range(0, 100, 1, 8).selectExpr("id as content_id", "concat('t', id % 5, ' u', id % 3) as tags")
+    enc = tag_groups.encode_tags(cat)
+    assert enc.vectors.rdd.getNumPartitions() == 1 and enc.vectors.count() == 100
+    enc.release()
+
+
 def test_silhouette_worked_example(spark):
     pts = _points(spark, [0, 0, 1, 4, 6, 20], [0, 0, 0, 1, 1, 2])
     per_point, means = silhouette.exact_silhouettes(pts, 1)
