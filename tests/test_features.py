@@ -154,3 +154,10 @@ def test_salted_join_equals_plain_join(spark):
     got = sorted(salted_left_join(rows, state, ["k"], "n", salts=8).select(*cols).collect(), key=lambda r: r[0])
     want = sorted(rows.join(state, "k", "left").select(*cols).collect(), key=lambda r: r[0])
     assert got == want
+
+
+def test_reach_shuffles_ids_and_not_sketches(spark):
+    rows = spark.range(4000).selectExpr("id % 100 as content_id", "id % 1000 as user_id", "1 as answered_correctly")
+    reach = features.approx_users_per_question(rows, task_rows=50)
+    assert reach.rdd.getNumPartitions() == 80
+    assert {(r.content_id, round(r.users)) for r in reach.collect()} == {(k, 10) for k in range(100)}
