@@ -161,3 +161,15 @@ def test_reach_shuffles_ids_and_not_sketches(spark):
     reach = features.approx_users_per_question(rows, task_rows=50)
     assert reach.rdd.getNumPartitions() == 80
     assert {(r.content_id, round(r.users)) for r in reach.collect()} == {(k, 10) for k in range(100)}
+
+
+@pytest.mark.parametrize("weight", [0, 5])                    # without hot keys, and with them
+def test_encoder_states_are_not_broadcast(spark, weight):
+    from answerwise.operators.skew import salted_left_join
+    rows = spark.range(20).select(F.col("id").alias("row_id"), (F.col("id") % 4).alias("k"))
+    state = spark.createDataFrame([(k, weight) for k in range(3)], "k long, w long")
+    joined = salted_left_join(rows, state, ["k"], "w")
+    assert joined.where("w is not null").count() == 15
+    joined.collect()
+    last_join = next(line for line in joined._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last_join
