@@ -37,6 +37,8 @@ FILTER_BITS = 27
 RANGE_BITS = 7
 #: Rounds against one hub for each prefix n-gram.  More rounds leave fewer pairs to the last, exact one.
 HUB_ROUNDS = 2
+#: Pairs of nodes that two components may have at one n-gram before each node brings its n-grams along to the join.
+CROWDED = 8
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -152,8 +154,11 @@ def may_hold(table_: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table_[(at >> np.uint64(3)).astype(np.int64)] << (at & np.uint64(7)).astype(np.uint8)) & 128 > 0
 
 
-def _shared_entries(rows: DataFrame) -> DataFrame:
-    """Prefix n-grams that several different sets have: ``gram``, ``node``, ``size``, position ``at``."""
+def _shared_entries(rows: DataFrame, percent: int) -> DataFrame:
+    """Prefix n-grams that several different sets have: ``gram``, ``node``, ``size``, position ``at``.
+
+    An n-gram of only two sets is left out if their sizes alone tell them apart.
+    """
     often = rows.where("node IS NOT NULL").select(F.explode("prefix").alias("key")).groupBy("key").count().where("count > 1")
     held = shared(rows.sparkSession, member_bits(often))
 
@@ -171,37 +176,27 @@ def _shared_entries(rows: DataFrame) -> DataFrame:
 
     entries = stored(rows.where("node IS NOT NULL").select("node", "size", "prefix")
                      .mapInArrow(unfold, "gram long, node long, size long, at long").distinct())
-    several = entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    several = (entries.groupBy("gram").agg(F.count("node").alias("nodes"), F.min("size").alias("low"), F.max("size").alias("high"))
+               .where(f"nodes > 2 OR nodes = 2 AND 100 * low >= {percent} * high"))
     return stored(entries.join(several.select("gram"), "gram"))
 
 
 def _node_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The whole n-gram sets of the wanted nodes (``node``, ``doc_id`` of one document that has it)."""
+    """The whole n-gram sets of the wanted nodes (``node``, ``doc_id`` of one document that has it).
+
+    Ids only choose the texts to look at; a set is known by its own digest, so ids may repeat or be null.
+    """
     hashed = F.xxhash64("doc_id").alias("key")
     held = shared(docs.sparkSession, member_bits(wanted.select(hashed)))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(held.value, batch["key"].to_numpy())))
-
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sets = [], []
-            for node, grams in zip(batch["node"].to_pylist(), _sets(batch["text"], n)):
-                if len(grams) and node in (None, _node(grams)):
-                    nodes.append(_node(grams))
-                    sets.append(grams.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "grams"])
-
-    some = docs.select("doc_id", "text", hashed).mapInArrow(choose, docs.select("doc_id", "text").schema)
-    found = some.join(wanted, "doc_id").select("node", "text")
-    sets = found.mapInArrow(collect, "node long, grams binary")
-    nameless = wanted.where("doc_id IS NULL").select("node")
-    if not nameless.isEmpty():
-        # texts without an id are found by their own node, as a join of all null ids would pair each with each
-        others = docs.where("doc_id IS NULL").select(F.lit(None).cast("long").alias("node"), "text")
-        sets = sets.union(others.mapInArrow(collect, "node long, grams binary").join(nameless, "node", "left_semi"))
-    return (sets.dropDuplicates(["node"])
+            sets = [x for x in _sets(batch["text"].filter(pa.array(may_hold(held.value, batch["key"].to_numpy()))), n) if len(x)]
+            yield pa.RecordBatch.from_arrays([pa.array([_node(x) for x in sets], pa.int64()),
+                                              pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "grams"])
+
+    return (docs.select("text", hashed).mapInArrow(collect, "node long, grams binary")
+            .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
             .withColumn("size", F.expr("octet_length(grams) div 8")))
 
 
@@ -248,16 +243,30 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "gram"])
 
 
-def _first_matches(entries: DataFrame, across: DataFrame, percent: int) -> DataFrame:
-    """Nodes of different components with a common prefix n-gram, each pair once.
+def _matches_across(entries: DataFrame, across: DataFrame, percent: int) -> DataFrame:
+    """Nodes of different components with a common prefix n-gram that passes the length and positional filters.
 
-    ``across`` tells which components to compare for which n-gram, the one with fewer nodes first.  A pair is made
-    at the first n-gram that both nodes have, the only one at which the positional filter has to let it through.
-    Counting the common ones up to the last in both prefixes bounds the intersection more closely: they and the
-    shorter rest after it are all that the sets can share.
+    ``across`` tells which components to compare for which n-gram, the one with fewer nodes first, and how many
+    pairs (``ways``) that makes.  Most are few, and such a pair may come once for each common n-gram.
     """
     either = across.select("gram", F.explode(F.array("label_a", "label_b")).alias("label")).distinct()
     chosen = stored(entries.join(either, ["gram", "label"], "left_semi"))
+    few = (across.where(F.col("ways") <= CROWDED).join(_side(chosen, "a"), ["gram", "label_a"])
+           .join(_side(chosen, "b"), ["gram", "label_b"]))
+    crowded = _first_matches(entries, chosen, across.where(F.col("ways") > CROWDED), percent)
+    return few.where(_fits(percent)).select("node_a", "node_b").union(crowded.where(_fits(percent)).select("node_a", "node_b"))
+
+
+def _first_matches(entries: DataFrame, chosen: DataFrame, across: DataFrame, percent: int) -> DataFrame:
+    """Matches between components with many nodes, each pair once.
+
+    A pair is made at the first n-gram that both nodes have, the only one at which the positional filter has to let
+    it through.  Counting the common ones up to the last in both prefixes bounds the intersection more closely: they
+    and the shorter rest after it are all that the sets can share.  For this every node brings all its prefix n-grams
+    along, which is worth its size only where large components meet.
+    """
+    either = across.select("gram", F.explode(F.array("label_a", "label_b")).alias("label")).distinct()
+    chosen = stored(chosen.join(either, ["gram", "label"], "left_semi"))
     rarest_first = F.array_sort(F.collect_list(F.struct((-F.col("left")).alias("rest"), "gram")))
     orders = entries.join(chosen.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         rarest_first["gram"].alias("grams"), rarest_first["rest"].alias("rests"))
@@ -311,7 +320,7 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     rows = stored(profiles(docs, n, percent))
     nodes = stored(rows.where("node IS NOT NULL").groupBy("node")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("ranges").alias("ranges"), F.first("size").alias("size")))
-    entries = _shared_entries(rows).selectExpr("gram", "node", "size", "size AS most", "size - at AS left")
+    entries = _shared_entries(rows, percent).selectExpr("gram", "node", "size", "size AS most", "size - at AS left")
 
     def similar(pairs: DataFrame) -> DataFrame:
         ranges = stored(nodes.select("node", "ranges", "size").join(_ends(pairs), "node"))
@@ -332,10 +341,11 @@ def duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         else:
             parts = known.groupBy("gram", "label").agg(F.min("size").alias("size"), F.max("most").alias("most"),
                                                        F.max("left").alias("left"), F.count("node").alias("nodes"))
+            fewer = [F.when(F.col("nodes_a") <= F.col("nodes_b"), F.col(x)).otherwise(F.col(y)).alias(x)
+                     for x, y in (("label_a", "label_b"), ("label_b", "label_a"))]
             across = (_side(parts, "a").join(_side(parts, "b"), "gram").where(_fits(percent) & F.expr("label_a < label_b"))
-                      .select("gram", *[F.when(F.col("nodes_a") <= F.col("nodes_b"), F.col(x)).otherwise(F.col(y)).alias(x)
-                                        for x, y in (("label_a", "label_b"), ("label_b", "label_a"))]))
-            matches = _first_matches(known, stored(across), percent).where(_fits(percent))
+                      .select("gram", *fewer, F.expr("nodes_a * nodes_b AS ways")))
+            matches = _matches_across(known, stored(across), percent)
         pairs = _pairs(matches)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)

@@ -55,6 +55,30 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_small_groups_are_compared_without_their_ngram_lists(spark, monkeypatch):
+    # texts that share a few of their rarest words, which is too little for a link, and one pair of near copies
+    rows = [(k, " ".join(VOCABULARY[j] for j in np.random.default_rng(k).permutation(300)[:100])) for k in range(20)]
+    rows += [(30 + k, " ".join([*words(6, 100), f"end{k}"])) for k in range(2)]
+    tables, kept = [], near_duplicates.stored
+
+    def store(df):
+        tables.append(kept(df))
+        return tables[-1]
+    monkeypatch.setattr(near_duplicates, "stored", store)
+    for size in (0, 1000):
+        monkeypatch.setattr(near_duplicates, "CROWDED", size)
+        got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80)
+        assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {k: min(k, 30) for k, _ in rows}
+        lists, tables[:] = sum(t.count() for t in tables if "rests" in t.columns), []
+        assert (lists > 0) == (size == 0)
+
+
+def test_ngrams_of_two_sets_of_unlike_size_make_no_entries(spark):
+    rows = [(1, 10, [5, 6]), (2, 40, [5, 7]), (3, 11, [6, 7])]
+    got = near_duplicates._shared_entries(spark.createDataFrame(rows, "node long, size long, prefix array<long>"), 80)
+    assert sorted((r["gram"], r["node"], r["at"]) for r in got.collect()) == [(6, 1, 1), (6, 3, 0)]
+
+
 def test_texts_without_an_id_link_others(spark):
     rows = [(k, " ".join(f"w{j}" for j in range(at, at + 100))) for k, at in ((1, 0), (None, 8), (2, 16), (None, 500))]
     got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).where("doc_id = 2")
