@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -136,3 +138,21 @@ def test_tag_grouping_with_all_questions_as_anchors_matches_exact(spark, fresh_w
     exact = sorted(tag_groups.question_tag_groups(spark, d).collect())
     sampled = sorted(tag_groups.question_tag_groups(spark, d, anchors=10_000).collect())
     assert exact == sampled
+
+
+def test_silhouette_tasks_grow_with_the_blocks(spark, monkeypatch, capsys):
+    """Each pair of blocks gets a task, so no task holds more when there are more vectors."""
+    monkeypatch.setattr(silhouette, "POINTS_PER_TASK", 10)
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random((100, 6)) < 0.4, rng.random((100, 6)), 0.0)
+    x[:2] = 0
+    labels = rng.integers(0, 3, 100)
+    points = spark.createDataFrame([(i, i, x[i].tolist(), [int(labels[i])]) for i in range(100)],
+                                   "content_id long, vid long, x array<double>, labels array<int>")
+    sums = silhouette.distance_sums(points, points.select("vid", "x"), 1, chunk=10)
+    sums.explain()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(_a#\d+, _p#\d+, (\d+)\)", capsys.readouterr().out)}
+    assert tasks == {max(100, 4 * spark.sparkContext.defaultParallelism)}
+    far = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    got = {(r["vid"], r["cluster"]): r["dsum"] for r in sums.collect()}
+    assert got == pytest.approx({(i, c): far[i, labels == c].sum() for i in range(100) for c in range(3)})
