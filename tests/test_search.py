@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from answerwise.operators import metrics
+from answerwise.operators.skew import KeyedLookup
 from answerwise.operators.trial_draws import ParzenDraws, Span
-from answerwise.plans import fold_jobs, scoring, search
-from answerwise.sources import catalogue, tables
+from answerwise.plans import features, fold_jobs, scoring, search
+from answerwise.sources import catalogue, folds, tables
+from answerwise.sources.interactions import question_events
 from conftest import data_dir
 
 
@@ -27,6 +29,25 @@ def test_fold_feature_tables_are_reused_and_distinct(spark, fresh_workspace):
     assert set(fold_jobs.fold_feature_tables(spark, log, windows, other).values()).isdisjoint(first.values())
 
 
+def test_answers_are_joined_once_for_all_folds(spark, fresh_workspace, monkeypatch):
+    log, windows, groups = _inputs(spark)
+    joins = []
+    join = KeyedLookup.join
+    monkeypatch.setattr(KeyedLookup, "join", lambda *args: joins.append(args) or join(*args))
+    first = fold_jobs.fold_feature_tables(spark, log, windows, groups, fold=2)
+    assert sorted(first) == [(2, "train"), (2, "valid")]
+    every = fold_jobs.fold_feature_tables(spark, log, windows, groups)
+    assert len(joins) == 4 and len(every) == 10 and first.items() <= every.items()
+    for fold in (2, 3):                                 # fitted alone, and together with other folds
+        train, valid = (question_events(log.where(folds.fold_window(folds.read_windows(windows), fold).split_filter(split)))
+                        for split in ("train", "valid"))
+        for split, rows in (("train", train), ("valid", valid)):
+            names = ["row_id", *features.FEATURE_COLUMNS]
+            want = features.feature_union(rows, train, groups).select(*names)
+            got = fold_jobs.read_fold_features(spark, every, fold, split).select(*names)
+            assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_cross_validation_uses_each_folds_own_train_split(spark, fresh_workspace):
     log, windows, groups = _inputs(spark)
     tables_ = fold_jobs.fold_feature_tables(spark, log, windows, groups)
